@@ -28,3 +28,15 @@ def materialize_fields(obj, root: str, skip: tuple[str, ...] = ()):
         if isinstance(v, DataFrame) and f.name not in skip:
             changes[f.name] = write_read(v, f"{root}/{f.name}")
     return replace(obj, **changes)
+
+
+def prepared_dataset(landed, opts, scope, work_dir: str, attendance: bool = True):
+    """Normalize, write, assemble the dataset of ``scope`` and write it too.
+
+    Returns ``(normalized, dataset)`` whose frames read the written tables.
+    """
+    from raidlens.plans.dataset import Normalized, assemble
+
+    norm = materialize_fields(Normalized.build(landed, opts, persist=False), f"{work_dir}/normalized")
+    ds = assemble(landed, opts, scope, norm, attendance=attendance, persist=False)
+    return norm, materialize_fields(ds, f"{work_dir}/dataset")
