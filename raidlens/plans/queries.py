@@ -118,8 +118,8 @@ def role_rows_scan(spark, folder):
     return rows.select("guild_id", "report_code", "scope_id", "fetched_at", "player", "role", "count")
 
 
-def event_pages_scan(spark, folder, data_type: str = "Casts", ability_id: int | None = None):
-    """Landed event pages concatenated to one row per event."""
+def event_pages_scan(spark, folder, data_type: str | None = None, ability_id: int | None = None):
+    """Landed event pages concatenated to one row per event (all data types by default)."""
     rows = L.event_pages_scan(landed_tables(spark, folder).event_pages, data_type, ability_id)
     return rows.select("guild_id", "report_code", "fetched_at", "scope_id", "data_type", "ability_id", "page",
                        F.col("pos").cast("int"), "type", "ts", "source_id", "target_id", "ability_game_id", "amount")
