@@ -654,6 +654,32 @@ def _seeded_store(spark, landed: Landed, store_dir: str | None) -> Store:
     return store
 
 
+# Reference SQL (DuckDB, tables as views under their names) for queries whose
+# result is a plain relational statement over the landed tables.
+STORED_REPORT_SCAN_SQL = """
+SELECT report_code, guild_id, zone_name, start_time, end_time, data_revision,
+       data_revision < 1 AS stale, fetched_at
+FROM store_reports WHERE schema_version = 3
+"""
+
+STORE_STATUS_SQL = """
+SELECT guild_id,
+       COUNT(*) FILTER (WHERE schema_version = 3) AS stored_reports,
+       MAX(fetched_at) FILTER (WHERE fetched_at <> 0) AS last_synced
+FROM store_reports GROUP BY guild_id
+"""
+
+REPORT_LISTING_SCAN_SQL = """
+WITH l AS (SELECT DISTINCT guild_id, page, fetched_at, payload FROM log_listing WHERE json_valid(payload)),
+r AS (SELECT guild_id, fetched_at, page,
+             unnest(json_extract(payload, '$.reportData.reports.data[*]')) AS e FROM l)
+SELECT guild_id, fetched_at, page, e->>'$.code' AS code, e->>'$.title' AS title,
+       TRY_CAST(e->>'$.startTime' AS BIGINT) AS start_time, TRY_CAST(e->>'$.endTime' AS BIGINT) AS end_time,
+       TRY_CAST(e->>'$.zone.id' AS BIGINT) AS zone_id, e->>'$.zone.name' AS zone_name
+FROM r WHERE e->>'$.code' IS NOT NULL
+"""
+
+
 def stored_report_scan(spark, folder):
     """Stored reports visible to readers, with older data revisions flagged."""
     sr = landed_tables(spark, folder).store_reports.filter(F.col("schema_version") == DEFAULT.schema_version)
