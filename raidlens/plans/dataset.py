@@ -44,7 +44,7 @@ class Normalized:
     consumables: DataFrame
 
     @classmethod
-    def build(cls, landed: Landed, opts: Options, persist: bool = True) -> "Normalized":
+    def build(cls, landed: Landed, opts: Options, persist: bool = False) -> "Normalized":
         """Normalize every loaded version; shared inputs are persisted when asked.
 
         The context rows, the parsed aggregate-table entries and the used
@@ -107,7 +107,7 @@ def _scope_filter(df: DataFrame, scope: str | int) -> DataFrame:
 
 
 def assemble(landed: Landed, opts: Options, scope: str | int = 0,
-             norm: Normalized | None = None, attendance: bool = True, persist: bool = True) -> Dataset:
+             norm: Normalized | None = None, attendance: bool = True, persist: bool = False) -> Dataset:
     """The dataset of every guild for the window in ``opts``.
 
     ``scope`` is 0 (whole reports), a boss encounter id, ``"bosses"`` (every

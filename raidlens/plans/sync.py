@@ -22,6 +22,7 @@ from raidlens.operators.versions import load_filters
 from raidlens.options import Options
 from raidlens.plans.dataset import Normalized
 from raidlens.plans.load import loaded_reports, store_tables
+from raidlens.plans.materialize import write_read
 from raidlens.sources.landed import Landed, newest_listing
 from raidlens.sources.store import Store, new_load_id
 
@@ -67,12 +68,14 @@ def run_sync(landed: Landed, store: Store, opts: Options, force: bool = False,
     listed = listed_candidates(landed, opts)
     if latest_only:
         listed = latest_night_listing(listed)
-    listed = listed.persist()
+    # Snapshot the listing and the diff before any batch changes the store.
+    staging = f"{store.root.rstrip('/')}/_staging/{new_load_id()}"
+    listed = write_read(listed, f"{staging}/listed")
     stored = store.report_meta().select("report_code", "schema_version", "data_revision", "end_time")
     need = sync_diff(listed, stored, opts, force)
     order = Window.partitionBy("guild_id").orderBy(F.col("start_time").desc_nulls_last(), "code")
     need = need.withColumn("batch_no", F.floor((F.row_number().over(order) - 1) / opts.sync_batch_size))
-    need = need.persist()
+    need = write_read(need, f"{staging}/need")
     n_batches = need.agg(F.coalesce(F.max("batch_no") + 1, F.lit(0))).first()[0]
 
     norm = Normalized.build(landed, opts)
@@ -89,12 +92,12 @@ def run_sync(landed: Landed, store: Store, opts: Options, force: bool = False,
               for k, v in store_tables(norm).items()}
     # Normalize the reports of all batches once into a staging folder of the
     # store, partitioned by batch, so each batch write reads one partition.
-    staging = f"{store.root.rstrip('/')}/_staging/{new_load_id()}"
-    for name, df in tables.items():
-        df.write.mode("overwrite").partitionBy("batch_no").parquet(f"{staging}/{name}")
-    reports.write.mode("overwrite").partitionBy("batch_no").parquet(f"{staging}/reports")
-    tables = {name: spark.read.parquet(f"{staging}/{name}") for name in tables}
-    reports = spark.read.parquet(f"{staging}/reports")
+    if n_batches:
+        for name, df in tables.items():
+            df.write.mode("overwrite").partitionBy("batch_no").parquet(f"{staging}/{name}")
+        reports.write.mode("overwrite").partitionBy("batch_no").parquet(f"{staging}/reports")
+        tables = {name: spark.read.schema(df.schema).parquet(f"{staging}/{name}") for name, df in tables.items()}
+        reports = spark.read.schema(reports.schema).parquet(f"{staging}/reports")
 
     done = -1
     stopped = False
