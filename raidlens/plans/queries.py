@@ -257,27 +257,28 @@ def L_ctx(landed: Landed, opts: Options) -> DataFrame:
     return loaded_contexts(landed, opts)
 
 
+def _whole_report(spark, folder, opts: Options, table: str) -> DataFrame:
+    landed, norm = _norm(spark, folder, opts)
+    return getattr(norm, table).filter(F.col("scope_id") == 0)
+
+
 def normalize_deaths(spark, folder, opts: Options = DEFAULT):
-    landed = landed_tables(spark, folder)
-    d = FX.deaths(landed, L_ctx(landed, opts))
+    d = _whole_report(spark, folder, opts, "deaths")
     return d.select("guild_id", "report_code", "fight_id", "player", "death_time_s", "death_order", "ability")
 
 
 def death_order(spark, folder, opts: Options = DEFAULT):
-    landed = landed_tables(spark, folder)
-    d = FX.deaths(landed, L_ctx(landed, opts))
+    d = _whole_report(spark, folder, opts, "deaths")
     return d.select("guild_id", "report_code", "fight_id", "death_order", "player", "death_time_s")
 
 
 def culpable_deaths(spark, folder, opts: Options = DEFAULT):
-    landed = landed_tables(spark, folder)
-    d = C.culpable_deaths(FX.deaths(landed, L_ctx(landed, opts)), opts)
+    d = C.culpable_deaths(_whole_report(spark, folder, opts, "deaths"), opts)
     return d.select("guild_id", "report_code", "fight_id", "player", "death_time_s", "death_order", "ability")
 
 
 def normalize_damage_taken(spark, folder, opts: Options = DEFAULT):
-    landed = landed_tables(spark, folder)
-    d = FX.damage_taken(landed, L_ctx(landed, opts), opts)
+    d = _whole_report(spark, folder, opts, "damage_taken")
     return d.select("guild_id", "report_code", "fight_id", "player", "time_s", "amount")
 
 
