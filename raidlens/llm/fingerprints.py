@@ -68,10 +68,13 @@ def order_min_hash(text: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of bins in which two fingerprints agree, of those filled in either; 1 if both are empty."""
+    """How alike two texts are by their fingerprints, from 0 to 1; 1 if both are empty.
+
+    Bins agree only if all their k-mers do, so the similarity is the root of the share of agreeing bins.
+    """
     pairs = F.filter(F.arrays_zip(a.alias("a"), b.alias("b")), lambda p: p["a"].isNotNull() | p["b"].isNotNull())
     same = F.size(F.filter(pairs, lambda p: p["a"] == p["b"]))
-    return F.when(F.size(pairs) == 0, 1.0).otherwise(same / F.size(pairs))
+    return F.when(F.size(pairs) == 0, 1.0).otherwise(F.pow(same / F.size(pairs), F.lit(1 / CHOSEN)))
 
 
 def as_text(fingerprint: Column) -> Column:

@@ -46,7 +46,7 @@ def _words() -> Words:
 
 
 def ngrams(text: str) -> np.ndarray:
-    """Buckets of a text's words, then of the pairs of neighbouring word shapes."""
+    """Buckets of a text's words, then of the pairs of neighbouring word shapes; a word said twice is one bucket."""
     memory = _words()
     if len(memory) > MAX_WORDS:
         memory.clear()
@@ -54,7 +54,9 @@ def ngrams(text: str) -> np.ndarray:
     values = np.fromiter(map(memory.__getitem__, parts), np.int64, len(parts))
     shapes = (values & 0xFFFFFFFF).astype(np.uint64)
     pairs = (shapes[:-1] * np.uint64(0x9E3779B1) + shapes[1:] * np.uint64(0x85EBCA77)) >> np.uint64(7)
-    return np.concatenate([values >> 32, (pairs % np.uint64(BUCKETS)).astype(np.int64) + BUCKETS])
+    pairs = (pairs % np.uint64(BUCKETS - 1)).astype(np.int64)
+    pairs[values[:-1] == values[1:]] = BUCKETS - 1
+    return np.concatenate([values >> 32, pairs + BUCKETS])
 
 
 def ngram_counts(docs: DataFrame, text_col: str) -> np.ndarray:
