@@ -14,8 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round points all larger neighbours of a node, then all smaller ones, at the smallest of them.
     The number of edges never grows, and it takes about as many rounds as the logarithm of the longest
-    chain. Minima are pre-aggregated per node; the joins back to well-connected nodes are left for Spark
-    to split. Every round is written to the shared folder, so a lost executor repeats one round at most.
+    chain. Minima are pre-aggregated per node and written, so Spark can split the edges of a well-connected
+    node when it joins them. Every round is written to the shared folder, so a lost executor repeats one round at most.
     """
     spark = edges.sparkSession
     edges = write_read(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        smallest = write_read(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")),
+                              fresh_dir(spark, "components"))
         larger = both.join(smallest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         larger = larger.distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("low"))

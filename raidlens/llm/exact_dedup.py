@@ -26,8 +26,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     One scan turns each text into its length, a prefix hash and its digest; texts are never shuffled.
     Each level groups only the rows that still share everything compared before, so the digests of
-    texts with a unique length or beginning are never compared. Group sizes are pre-aggregated, and
-    joins back to a large group are left for Spark to split.
+    texts with a unique length or beginning are never compared. Groups are pre-aggregated and written
+    before rows are joined to them: Spark then sends them to all tasks, or splits the rows of a large one.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.length(text_col).alias("chars"),
@@ -38,13 +38,14 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.unhex(F.sha2(F.encode("bare", "UTF-8"), 256)).alias("digest")), fresh_dir(spark, "exact-dedup"))
 
     def shared(level: DataFrame, *keys: str) -> DataFrame:
-        repeated = level.groupBy(*keys).count().filter("count > 1").select(*keys)
+        repeated = write_read(level.groupBy(*keys).count().filter("count > 1").select(*keys),
+                              fresh_dir(spark, "exact-dedup"))
         return level.join(repeated, list(keys), "left_semi")
 
     candidates = shared(shared(rows, "length"), "length", "prefix")
     best = F.max_by("id", F.struct("chars", F.col("id").isNotNull(), -F.col("id")))
-    groups = (candidates.groupBy("digest").agg(F.count("*").alias("n"), best.alias("keep"))
-              .filter("n > 1"))
+    groups = write_read(candidates.groupBy("digest").agg(F.count("*").alias("n"), best.alias("keep"))
+                        .filter("n > 1"), fresh_dir(spark, "exact-dedup"))
     return (rows.join(groups, "digest", "left").select(
         F.col("id").alias(id_col),
         F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("keep")).alias("keep_id"),

@@ -29,11 +29,10 @@ def source_rates(docs: DataFrame, source_col: str, weights: dict[str | None, flo
         given = docs.sparkSession.createDataFrame(list(weights.items()), "name string, weight double")
         weighted = (counts.join(given, F.col("source").cast("string").eqNullSafe(F.col("name")), "left")
                     .select("source", "rows", F.coalesce("weight", F.lit(0.0)).alias("weight")))
-    sums = weighted.agg(F.sum("weight").alias("weights"), F.sum("rows").alias("all_rows"))
-    wanted = F.col("all_rows") if total is None else F.lit(total)
-    return (weighted.join(F.broadcast(sums))  # one row
-            .select("source", F.coalesce(wanted * F.col("weight") / F.nullif("weights", F.lit(0.0)) / F.col("rows"),
-                                         F.lit(0.0)).alias("rate")))
+    sums = weighted.agg(F.sum("weight").alias("weight"), F.sum("rows").alias("rows")).first()
+    copies = sums["rows"] if total is None else total
+    scale = copies / sums["weight"] if sums["weight"] else 0.0
+    return weighted.select("source", (F.lit(float(scale)) * F.col("weight") / F.col("rows")).alias("rate"))
 
 
 def with_distribution(rates: DataFrame) -> DataFrame:

@@ -179,8 +179,9 @@ def near_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text
         describe, "id long, n long, set_key binary, bands array<long>, bits binary"), fresh_dir(spark, "near-sets"))
     known = described.filter("n > 0 and id is not null")
     classes = known.groupBy("set_key").agg(F.min("id").alias("first"), F.count("*").alias("size"))
-    copied = classes.filter("size > 1").select("set_key", "first")
-    # One text of each class goes on. Only classes of more than one row need the join.
+    copied = write_read(classes.filter("size > 1").select("set_key", "first"), fresh_dir(spark, "near-copies"))
+    # One text of each class goes on. Only classes of more than one row need the join, and as they are
+    # written before, Spark can split the rows of a large one.
     rows = known.join(copied, "set_key", "left").filter("first is null or id = first")
 
     keys = write_read(rows.select("id", F.explode("bands").alias("key")), fresh_dir(spark, "near-bands"))
