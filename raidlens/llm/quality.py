@@ -64,9 +64,11 @@ def ngram_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     def count(batches):
         total = np.zeros(2 * BUCKETS, np.int64)
         for b in batches:
-            for text in b.column(0).to_pylist():
-                if text:
-                    total += np.bincount(ngrams(text), minlength=2 * BUCKETS)
+            texts = b.column(0).to_pylist()
+            for i in range(0, len(texts), 100):
+                found = [ngrams(t) for t in texts[i : i + 100] if t]
+                if found:
+                    total += np.bincount(np.concatenate(found), minlength=2 * BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())],
                                          names=["bucket", "n"])

@@ -1,0 +1,98 @@
+"""Quality, toxicity, mixing and sharding on small made-up tables."""
+
+import random
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from raidlens.llm.mixing import mix_sources
+from raidlens.llm.quality import kth_largest, resample
+from raidlens.llm.sharding import pack_shards
+from raidlens.llm.toxicity import NearestExamples, score_toxicity
+
+
+@pytest.fixture(scope="module")
+def labelled(spark):
+    """Plain sentences; each fifth is shouted, each seventh holds an insult. Ids from 400 have no label."""
+    rng, rows, labels = random.Random(2), [], []
+    for i in range(600):
+        words = rng.choices("the of and tree house river walks under bright stone over small".split(), k=rng.randint(30, 60))
+        if i % 7 == 0:
+            words[3:3] = rng.choices(["idiot", "idiots,", "scum"], k=2)
+        text = " ".join(words)
+        rows.append((i, " ".join(w.upper() + "!!" for w in words) if i % 5 == 0 else text, "clash"))
+        if i < 400:
+            labels.append((i, int(i % 5 != 0), int(i % 7 == 0)))
+    return (spark.createDataFrame(rows + [(600, None, "clash"), (601, "", "clash")], "doc_id long, text string, good string"),
+            spark.createDataFrame(labels + [(601, None, None)], "doc_id long, quality int, toxic int"))
+
+
+def test_resampling_rejects_unseen_bad_texts(labelled):
+    docs, labels = labelled
+    kept = {r.doc_id: r.kept for r in resample(docs, labels).collect()}
+    assert len(kept) == 602 and kept[600] and kept[601]
+    assert all(kept[i] == (i % 5 != 0) for i in range(400, 600))
+    assert resample(docs, labels.limit(0)).filter("kept").count() == 602
+    assert resample(docs.limit(0), labels).count() == 0
+
+
+def test_kth_largest(spark):
+    values = [1.0, 5.0, 5.0, -3.0, 2.5, 5.0, 1e9, 0.0]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [kth_largest(rows, "v", k + 1) for k in range(len(values))] == sorted(values, reverse=True)
+
+
+def test_toxicity_of_unseen_texts(labelled):
+    docs, labels = labelled
+    got = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
+    assert len(got) == 602
+    assert all((got[i].score >= 0.5) == (i % 7 == 0) for i in range(400, 600))
+    assert got[600].score == got[601].score < 0.5 and got[600].neighbours == []
+    assert any(w.startswith(("idiot", "scum")) for w in got[406].evidence)
+    assert score_toxicity(docs, labels.limit(0)).filter("score between 0 and 1").count() == 602
+
+
+def test_search_equals_all_cosines():
+    rng = random.Random(4)
+    words = [f"word{i}x" for i in range(60)]
+    texts = [" ".join(rng.choices(words[: 40 if i % 3 else 60], k=12)) for i in range(500)]
+    model = NearestExamples(list(range(500)), texts, [int(i % 3 == 0) for i in range(500)])
+    assert len(model.number) > 5
+    for _ in range(50):
+        f = np.array(sorted(rng.sample(range(len(model.number)), 4)))
+        w = np.array([rng.random() for _ in f])
+        near, _, _ = model.search(f, w)
+        every = np.sort(w @ model.weights[f])[::-1][: len(near)]
+        assert np.allclose(near, every, atol=1e-6)
+
+
+def test_mixing_meets_target_weights(spark):
+    rows = [(i, None if i % 10 == 0 else "small" if i % 10 == 1 else "large", i) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, copies long")
+    mixed = mix_sources(docs, {"small": 0.5, "large": 0.3, None: 0.2}, total=200_000)
+    assert mixed.columns == docs.columns
+    counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    for source, share in (("small", 0.5), ("large", 0.3), (None, 0.2)):
+        assert abs(counts[source] / 200_000 - share) < 0.01
+    copies = [r["count"] for r in mixed.filter("source = 'small'").groupBy("doc_id").count().collect()]
+    assert abs(np.var(copies) / np.mean(copies) - 1) < 0.15  # as in a Poisson distribution
+    order = [r.doc_id for r in mixed.limit(2000).collect()]
+    assert abs(np.corrcoef(order[1:], order[:-1])[0, 1]) < 0.1
+    assert mix_sources(docs, {"absent": 1.0}).count() == 0 and mix_sources(docs.limit(0)).count() == 0
+
+
+def test_shards_are_balanced_and_keep_groups(spark):
+    rng = random.Random(6)
+    rows = [(i, "same text" if i % 3 == 0 else " ".join(["w"] * rng.randint(0, 50)) + str(i // 2 * 2), i) for i in range(3000)]
+    docs = spark.createDataFrame(rows + [(3000, None, 0), (3000, None, 0)], "doc_id long, text string, shard int")
+    got = pack_shards(docs, 8).toPandas()
+    assert len(got) == 3002
+    for _, shard in got.groupby("shard"):
+        assert sorted(shard["slot"]) == list(range(len(shard)))
+    for measure in ("size", "tokens"):
+        sums = got.groupby("shard")[measure].sum()
+        assert len(sums) == 8 and sums.max() < 1.03 * sums.mean()
+    hot = got["text_crc32"] == spark.range(1).select(F.crc32(F.lit("same text").cast("binary"))).first()[0]
+    assert got[hot]["shard"].nunique() == 8
+    assert pack_shards(docs.limit(0), 8).count() == 0
