@@ -37,11 +37,20 @@ def core_raiders(reports: DataFrame, pct: float) -> DataFrame:
     return out.select(*GS, "player", "nights_present", "nights")
 
 
+def has_core(core: DataFrame) -> DataFrame:
+    """The guild-scopes with core players, marked ``_has_core``."""
+    return core.select(*GS).distinct().withColumn("_has_core", F.lit(True))
+
+
 def core_roster_filter(df: DataFrame, core: DataFrame) -> DataFrame:
-    """Keep rows of core players; a guild-scope with no core players keeps all."""
+    """Keep rows of core players; a guild-scope with no core players keeps all.
+
+    Large tables bring ``_has_core`` along; small ones get it here.
+    """
+    if "_has_core" not in df.columns:
+        df = df.join(has_core(core), GS, "left")
     names = core.select(*GS, "player", F.lit(True).alias("_core"))
-    flags = core.select(*GS).distinct().withColumn("_has_core", F.lit(True))
-    j = df.join(names, GS + ["player"], "left").join(flags, GS, "left")
+    j = df.join(names, GS + ["player"], "left")
     return j.filter(F.col("_core").isNotNull() | F.col("_has_core").isNull()).drop("_core", "_has_core")
 
 

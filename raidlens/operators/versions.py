@@ -63,8 +63,10 @@ def tier_filter(rows: DataFrame, opts: Options) -> DataFrame:
     return tier_autodetect(rows, opts)
 
 
-def newest_per_guild(rows: DataFrame, cap: int, code_col: str = "code") -> DataFrame:
-    """The newest ``cap`` rows per guild by start time, ties by the smaller code."""
+def newest_per_guild(rows: DataFrame, cap: int | None, code_col: str = "code") -> DataFrame:
+    """The newest ``cap`` rows per guild by start time, ties by the smaller code; all without a cap."""
+    if cap is None:
+        return rows
     w = Window.partitionBy("guild_id").orderBy(F.col("start_time").desc_nulls_last(), F.col(code_col))
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= cap).drop("_rank")
 
@@ -81,7 +83,7 @@ def load_filters(rows: DataFrame, opts: Options, code_col: str = "code") -> Data
 
 def loaded_versions(landed: Landed, opts: Options) -> DataFrame:
     """One row per loaded report: its version and listing entry after the load filters."""
-    newest = distinct_lines(landed.log_detail).groupBy("guild_id", "report_code").agg(
+    newest = landed.log_detail.groupBy("guild_id", "report_code").agg(
         F.max("fetched_at").alias("fetched_at")
     )
     entries = listing_entries(landed.log_listing).withColumnRenamed("code", "report_code")
@@ -153,9 +155,9 @@ def contexts(landed: Landed, opts: Options, versions: DataFrame | None = None) -
     )
 
 
-def loaded_contexts(landed: Landed, opts: Options) -> DataFrame:
+def loaded_contexts(landed: Landed, opts: Options, versions: DataFrame | None = None) -> DataFrame:
     """Context rows of the loaded versions, with their listing columns."""
-    versions = loaded_versions(landed, opts)
+    versions = loaded_versions(landed, opts) if versions is None else versions
     return contexts(landed, opts, versions).join(versions, VERSION_KEY, "inner")
 
 

@@ -16,7 +16,8 @@ class Options:
 
     ``as_of_ms`` is the end of the rolling window; ``None`` means the time of
     the newest landed listing fetch, so a batch job over landed data behaves
-    like a sync run at that moment.
+    like a sync run at that moment. ``load_cap`` is the number of newest reports
+    loaded per guild; ``None`` loads all.
     """
 
     days: int = 14
@@ -28,7 +29,7 @@ class Options:
     tier_zone_ids: tuple[int, ...] = (46, 50)
     tier_active_days: int = 45
     raid_difficulty: int = 5
-    load_cap: int = 250
+    load_cap: int | None = 250
     min_attendance_pct: float = 0.5
     early_death_cutoff: int = 3
     non_culpable_death_abilities: tuple[str, ...] = ("Terminate",)

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from raidlens.functions import variant as V
 from raidlens.session import fresh_dir
 from raidlens.sources.landed import ROLE_BUCKETS, Landed, distinct_lines, entries_array
+from raidlens.streaming.feed import FEED_DDL, as_feed
 
 COLUMNS = ["source_table", "guild_id", "report_code", "fetched_at", "data_type", "problem"]
+#: What the quarantine table keeps: the whole line and its problem.
+QUARANTINE_DDL = f"{FEED_DDL}, problem string"
 
 
 def _problems(lines: DataFrame, table: str, specific) -> DataFrame:
@@ -25,14 +28,8 @@ def _problems(lines: DataFrame, table: str, specific) -> DataFrame:
     if specific is not None:
         cond, name = specific(v)
         problem = problem.when(cond, F.lit(name))
-    cols = d.columns
-    return d.select(
-        F.lit(table).alias("source_table"), "guild_id",
-        (F.col("report_code") if "report_code" in cols else F.lit(None).cast("string")).alias("report_code"),
-        "fetched_at",
-        (F.col("data_type") if "data_type" in cols else F.lit(None).cast("string")).alias("data_type"),
-        problem.alias("problem"),
-    ).filter(F.col("problem").isNotNull())
+    found = d.withColumn("problem", problem).filter(F.col("problem").isNotNull())
+    return as_feed(table, found, "problem")
 
 
 def _no_entries(v):
@@ -54,7 +51,7 @@ def _no_roles(v):
 
 
 def audit(landed: Landed) -> DataFrame:
-    """One row per distinct landed line with a problem, and the reason."""
+    """Every distinct landed line with a problem, whole, and the reason."""
     parts = [
         _problems(landed.log_listing, "log_listing", None),
         _problems(landed.log_detail, "log_detail", _no_fights),
@@ -72,7 +69,7 @@ def quarantine(landed: Landed, path: str) -> DataFrame:
     """Write the problem lines, with their reason, to their own table."""
     audit(landed).write.mode("overwrite").partitionBy("source_table").parquet(path)
     spark = landed.log_listing.sparkSession
-    return spark.read.parquet(path).select(*COLUMNS)
+    return spark.read.schema(QUARANTINE_DDL).parquet(path).select(*COLUMNS)
 
 
 def landed_payload_audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from raidlens.operators import facts as FX
 from raidlens.operators import roster as R
 from raidlens.operators import selection as S
-from raidlens.operators.versions import VERSION_KEY, contexts, loaded_contexts
+from raidlens.operators.versions import VERSION_KEY, loaded_contexts, loaded_versions
 from raidlens.options import Options
+from raidlens.plans.materialize import write_read
+from raidlens.session import fresh_dir
 from raidlens.sources.landed import Landed
 
 GS = ["guild_id", "scope_id"]
@@ -44,16 +46,21 @@ class Normalized:
     consumables: DataFrame
 
     @classmethod
-    def build(cls, landed: Landed, opts: Options, persist: bool = False) -> "Normalized":
-        """Normalize every loaded version; shared inputs are persisted when asked.
+    def build(cls, landed: Landed, opts: Options, persist: bool = False,
+              versions: DataFrame | None = None) -> "Normalized":
+        """Normalize every loaded version, or those given; shared inputs are persisted when asked.
 
-        The context rows, the parsed aggregate-table entries and the used
-        events are each computed once and reused by every fact table.
+        The loaded versions are written first, and lines of other versions
+        are dropped before any payload is parsed.
         """
         def keep(df: DataFrame) -> DataFrame:
             return df.persist() if persist else df
 
-        ctx = keep(loaded_contexts(landed, opts))
+        if versions is None:
+            versions = write_read(loaded_versions(landed, opts),
+                                  fresh_dir(landed.log_detail.sparkSession, "versions"))
+        landed = landed.of_reports(versions.select(*VERSION_KEY))
+        ctx = keep(loaded_contexts(landed, opts, versions))
         entries = keep(FX.entries_with_context(landed, ctx))
         events = keep(FX.useful_events(landed, ctx, opts))
         fights = keep(FX.fights(ctx, opts))
@@ -144,8 +151,12 @@ def assemble(landed: Landed, opts: Options, scope: str | int = 0,
     roles = keep(R.primary_role(of_canonical(norm.role_rows)))
     players = keep(R.player_dimension(of_canonical_reports(norm.players), roles))
 
+    # Whether a guild has core players arrives with the report key, so no fact joins on the guild alone.
+    with_core = keys.join(R.has_core(core), GS, "left")
+
     def core_only(df: DataFrame) -> DataFrame:
-        return keep(R.core_roster_filter(of_canonical(df), core))
+        rows = df.join(with_core, REPORT_SCOPE_KEY).select(*df.columns, "_has_core")
+        return keep(R.core_roster_filter(rows, core))
 
     scopes = canonical.select(*GS).distinct()
     if scope in (0, "all"):

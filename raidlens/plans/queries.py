@@ -8,7 +8,7 @@ Writing queries put their output in a fresh folder under the session's
 
 from __future__ import annotations
 
-from functools import lru_cache
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,9 +45,9 @@ def landed_tables(spark: SparkSession, folder: str) -> Landed:
     return Landed.read(spark, folder)
 
 
-# Normalized tables and datasets already planned (and persisted) in this
-# process, per session, folder, options and scope. Queries over the same
-# folder share them, as an analysis service shares its loaded dataset.
+# Normalized tables and datasets already written by this process, per
+# session, input files, options and scope. Queries over the same files share
+# them; new files in a folder make new tables.
 _PLANNED: dict[tuple, object] = {}
 
 
@@ -61,13 +61,18 @@ def _session_key(spark: SparkSession) -> str:
     return spark.sparkContext.applicationId
 
 
+def _files(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    landed = landed_tables(spark, folder)
+    return tuple(sorted(f for t in fields(landed) for f in getattr(landed, t.name).inputFiles()))
+
+
 def _norm(spark: SparkSession, folder: str, opts: Options) -> tuple[Landed, Normalized]:
     def build():
         landed = landed_tables(spark, folder)
         norm = Normalized.build(landed, opts, persist=False)
         return landed, materialize_fields(norm, fresh_dir(spark, "normalized"))
 
-    return _memo(("norm", _session_key(spark), folder, opts), build)
+    return _memo(("norm", _session_key(spark), _files(spark, folder), opts), build)
 
 
 def _dataset(spark: SparkSession, folder: str, opts: Options, scope="all",
@@ -77,7 +82,7 @@ def _dataset(spark: SparkSession, folder: str, opts: Options, scope="all",
         ds = assemble(landed, opts, scope, norm, attendance=attendance, persist=False)
         return landed, materialize_fields(ds, fresh_dir(spark, "dataset"))
 
-    return _memo(("dataset", _session_key(spark), folder, opts, scope, attendance), build)
+    return _memo(("dataset", _session_key(spark), _files(spark, folder), opts, scope, attendance), build)
 
 
 def forget_planned() -> None:
@@ -619,7 +624,7 @@ def finding_rows_export(spark, folder, opts: Options = DEFAULT, out_dir: str | N
     f = all_finding_rows(spark, folder, opts)
     path = out_dir or fresh_dir(spark, "findings")
     FN.write(f, path)
-    rows = spark.read.parquet(f"{path}/finding_rows")
+    rows = spark.read.schema(f.rows.schema).parquet(f"{path}/finding_rows")
     return rows.select(*FN.ROW_COLS)
 
 
@@ -651,7 +656,8 @@ def custom_check(spark, folder, opts: Options = DEFAULT):
 
 def _seeded_store(spark, landed: Landed, store_dir: str | None) -> Store:
     store = Store(spark, store_dir or fresh_dir(spark, "store"))
-    store.seed(landed.store_reports)
+    if store.reports().filter("load_id = 0").isEmpty():
+        store.seed(landed.store_reports)
     return store
 
 

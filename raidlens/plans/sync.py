@@ -78,7 +78,8 @@ def run_sync(landed: Landed, store: Store, opts: Options, force: bool = False,
     need = write_read(need, f"{staging}/need")
     n_batches = need.agg(F.coalesce(F.max("batch_no") + 1, F.lit(0))).first()[0]
 
-    norm = Normalized.build(landed, opts)
+    norm = Normalized.build(landed.of_reports(
+        need.select("guild_id", F.col("code").alias("report_code"))), opts)
     keys = need.select("guild_id", F.col("code").alias("report_code"), "batch_no",
                        F.col("title").alias("l_title"), F.col("zone_name").alias("l_zone"),
                        F.col("zone_id").alias("l_zone_id"), F.col("start_time").alias("l_start"),
@@ -115,7 +116,9 @@ def run_sync(landed: Landed, store: Store, opts: Options, force: bool = False,
             break
         done = b
 
-    per_guild = listed.groupBy("guild_id").agg(F.count("*").alias("listed"))
+    per_guild = landed.log_listing.select("guild_id").distinct().join(
+        listed.groupBy("guild_id").agg(F.count("*").alias("count")), "guild_id", "left").select(
+        "guild_id", F.coalesce("count", F.lit(0)).cast("bigint").alias("listed"))
     fetched = need.groupBy("guild_id").agg(
         F.count("*").alias("to_fetch"),
         F.count_if(F.col("batch_no") <= done).alias("fetched"),

@@ -10,7 +10,7 @@ an unusable payload simply yields no rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,15 @@ class Landed:
     def of(cls, **frames: DataFrame) -> "Landed":
         return cls(**frames)
 
+    def of_reports(self, keys: DataFrame) -> "Landed":
+        """Only the lines of the reports or versions in ``keys``; listings and the store stay whole.
+
+        The semi join sits below parsing, so payloads of other reports are never read as JSON.
+        """
+        lines = {n: getattr(self, n).join(keys, keys.columns, "left_semi")
+                 for n in LANDED_TABLES if n != "log_listing"}
+        return replace(self, **lines)
+
     def distinct(self, name: str) -> DataFrame:
         return distinct_lines(getattr(self, name))
 
