@@ -1,47 +1,48 @@
-"""Overlap clusters, canonical reports and the last raid night."""
+"""Overlap clusters, canonical reports and the last raid night, against plain interval arithmetic."""
+
+import random
+
+import pytest
 
 from raidlens.operators import selection as S
 
-H = 3_600_000
+PART = ["guild_id", "scope_id", "zone"]
 
 
 def _reports(spark, rows):
     return spark.createDataFrame(
-        [(1, 0, code, zone, s, e, n, night) for code, zone, s, e, n, night in rows],
+        [(1, 0, *r) for r in rows],
         "guild_id bigint, scope_id bigint, report_code string, zone string, start_time bigint, end_time bigint, "
         "n_fights bigint, is_raid_night boolean")
 
 
-def _canonical(df):
-    c = S.overlap_clusters(df, ["guild_id", "scope_id", "zone"])
-    return sorted(r["report_code"] for r in S.canonical_reports(c, ["guild_id", "scope_id", "zone"]).collect())
-
-
-def test_nested_and_touching_intervals_form_one_cluster(spark):
-    df = _reports(spark, [("a", "Z", 0, 10, 1, True), ("b", "Z", 1, 2, 1, True), ("c", "Z", 5, 6, 1, True),
-                          ("d", "Z", 10, 12, 1, True)])
-    c = S.overlap_clusters(df, ["guild_id", "scope_id", "zone"])
-    assert {r["cluster_size"] for r in c.collect()} == {4}
-
-
-def test_most_fights_then_longest_then_smallest_code(spark):
-    assert _canonical(_reports(spark, [("x", "Z", 0, 2 * H, 32, True), ("y", "Z", H, 3 * H, 30, True)])) == ["x"]
-    assert _canonical(_reports(spark, [("x", "Z", 0, 2 * H, 5, True), ("y", "Z", 0, 4 * H, 5, True)])) == ["y"]
-    assert _canonical(_reports(spark, [("y", "Z", 0, 2 * H, 5, True), ("x", "Z", 0, 2 * H, 5, True)])) == ["x"]
-
-
-def test_other_zone_or_other_day_is_kept(spark):
-    rows = [("x", "Z1", 0, 2 * H, 3, True), ("y", "Z2", 0, 2 * H, 2, True), ("z", "Z1", 48 * H, 50 * H, 1, True)]
-    assert _canonical(_reports(spark, rows)) == ["x", "y", "z"]
-
-
-def test_transitive_chain_keeps_middle(spark):
-    rows = [("a", "Z", 0, 2 * H, 10, True), ("b", "Z", int(1.2 * H), int(3.2 * H), 40, True),
-            ("c", "Z", int(2.4 * H), int(4.4 * H), 20, True)]
-    assert _canonical(_reports(spark, rows)) == ["b"]
-
-
-def test_latest_raid_window(spark):
-    rows = [("a", "Z", 48 * H, 51 * H, 1, True), ("b", "Y", 49 * H, 52 * H, 1, True), ("c", "Z", 0, H, 1, True)]
-    w = S.latest_raid_window(_reports(spark, rows)).collect()[0]
-    assert (w["window_start"], w["window_end"]) == (48 * H, 52 * H)
+@pytest.mark.parametrize("seed", range(3))
+def test_random_nights(spark, seed):
+    """Reports belong together if every moment between them is covered, ends included."""
+    rng = random.Random(seed)
+    rows = []
+    for i in range(60):
+        start = rng.randrange(0, 400)
+        rows.append((f"c{i:02}", rng.choice("XY"), start, start + rng.randrange(0, 12), rng.randrange(0, 4), True))
+    clusters = {}
+    for zone in "XY":
+        own = [r for r in rows if r[1] == zone]
+        covered = {2 * t + half for r in own for t in range(r[2], r[3] + 1) for half in (0, 1) if t + half / 2 <= r[3]}
+        for r in own:
+            first = last = 2 * r[2]
+            while first - 1 in covered:
+                first -= 1
+            while last + 1 in covered:
+                last += 1
+            clusters.setdefault((zone, first // 2, last // 2), []).append(r)
+    got = S.overlap_clusters(_reports(spark, rows), PART)
+    assert {r.report_code: (r.zone, r.cluster_start, r.cluster_end, r.cluster_size) for r in got.collect()} == {
+        r[0]: (*key, len(group)) for key, group in clusters.items() for r in group}
+    best = {min(group, key=lambda r: (-r[4], r[2] - r[3], r[0]))[0] for group in clusters.values()}
+    assert {r.report_code for r in S.canonical_reports(got, PART).collect()} == best
+
+
+def test_last_raid_night_takes_one_hop(spark):
+    rows = [("old", "X", 0, 5, 1, True), ("raid", "X", 50, 60, 1, True), ("before", "Y", 45, 50, 0, False),
+            ("far", "X", 40, 45, 1, True), ("dungeon", "Y", 70, 80, 0, False)]
+    assert [tuple(r) for r in S.latest_raid_window(_reports(spark, rows)).collect()] == [(1, 45, 60)]
