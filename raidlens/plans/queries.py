@@ -628,6 +628,19 @@ def finding_rows_export(spark, folder, opts: Options = DEFAULT, out_dir: str | N
     return rows.select(*FN.ROW_COLS)
 
 
+def boss_findings_rows(spark, folder, opts: Options = DEFAULT, out_dir: str | None = None):
+    """Every check's ranked rows per guild and boss, with the boss's name, written as a table of their own."""
+    f, ds = boss_findings(spark, folder, opts)
+    names = B.boss_summary(ds).select("guild_id", F.col("encounter_id").alias("scope_id"),
+                                      F.coalesce("name", F.lit("?")).alias("boss"))
+    rows = f.rows.join(names, GS, "left").select(
+        "guild_id", F.col("scope_id").cast("bigint").alias("encounter_id"), F.coalesce("boss", F.lit("?")).alias("boss"),
+        *[c for c in FN.ROW_COLS if c not in GS])
+    path = out_dir or fresh_dir(spark, "boss-findings")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def format_findings(spark, folder, opts: Options = DEFAULT):
     rows = all_finding_rows(spark, folder, opts).rows
     return rows.select("guild_id", "scope_id", "check_id", "rank", "value",

@@ -56,3 +56,12 @@ def test_dies_first_matches_brute_force(spark, folder):
     for r in Q.dies_first(spark, folder).orderBy("guild_id", "rank").collect():
         got.setdefault(r["guild_id"], []).append((r["player"], r["value"]))
     assert got == expect
+
+
+def test_boss_export_holds_the_boss_rows_of_the_full_export(spark, folder):
+    keys = ["guild_id", "encounter_id", "check_id", "rank", "subject", "value", "display"]
+    bosses = Q.boss_findings_rows(spark, folder)
+    full = Q.finding_rows_export(spark, folder).filter("scope_id <> 0").withColumnRenamed("scope_id", "encounter_id")
+    rows = sorted(map(tuple, bosses.select(keys).collect()))
+    assert rows and rows == sorted(map(tuple, full.select(keys).collect()))
+    assert bosses.groupBy("guild_id", "encounter_id").agg(F.count_distinct("boss").alias("n")).filter("n <> 1").isEmpty()
