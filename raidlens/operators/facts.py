@@ -286,11 +286,15 @@ def consumable_ability_ids(landed: Landed, ctx: DataFrame) -> DataFrame:
 
 def consumable_counts(landed: Landed, ctx: DataFrame, ids: DataFrame | None = None,
                       events: DataFrame | None = None) -> DataFrame:
-    """Completed consumable uses per report, scope, player and ability from cast events."""
+    """Completed consumable uses per report, scope, player and ability from cast events.
+
+    The events of a boss scope count only within pulls of that boss.
+    """
     ids = consumable_ability_ids(landed, ctx) if ids is None else ids
     ev = resolved_events(landed, ctx, "Casts") if events is None else events.filter(F.col("data_type") == "Casts")
     ev = ev.filter((F.col("type") == "cast") & F.col("fight").isNotNull() & F.col("player").isNotNull())
     ev = ev.filter(in_roster(F.col("player")))
+    ev = ev.filter((F.col("scope_id") == 0) | (F.col("fight.encounter_id") == F.col("scope_id")))
     ev = ev.join(ids, VERSION_KEY + ["ability_id"], "inner")
     return ev.groupBy(*VERSION_KEY, "scope_id", "player", "ability_id", "ability_name").agg(
         F.count("*").cast("double").alias("hits")
@@ -298,9 +302,10 @@ def consumable_counts(landed: Landed, ctx: DataFrame, ids: DataFrame | None = No
 
 
 def casts_with_consumables(casts_df: DataFrame, counts_df: DataFrame) -> DataFrame:
-    """Cast rows plus event-counted consumable uses, appended without de-duplication."""
+    """Cast rows plus event-counted consumable uses, appended without de-duplication and marked ``from_events``."""
     cols = [*VERSION_KEY, "scope_id", "player", "ability_id", "ability_name", "hits"]
-    return casts_df.select(*cols).unionByName(counts_df.select(*cols))
+    return casts_df.select(*cols, F.lit(False).alias("from_events")).unionByName(
+        counts_df.select(*cols, F.lit(True).alias("from_events")))
 
 
 # ---------------------------------------------------------------------------

@@ -31,9 +31,12 @@ FACT_TABLES = ("fights", "damage", "healing", "casts", "deaths", "damage_taken",
 
 @dataclass
 class Normalized:
-    """Normalized tables of every loaded report, for every scope."""
+    """Normalized tables of every loaded report, for every scope.
 
-    ctx: DataFrame
+    Tables read back from a store have no ``ctx`` and no ``consumables`` of their own.
+    """
+
+    ctx: DataFrame | None
     reports: DataFrame
     fights: DataFrame
     damage: DataFrame
@@ -43,7 +46,7 @@ class Normalized:
     damage_taken: DataFrame
     role_rows: DataFrame
     players: DataFrame
-    consumables: DataFrame
+    consumables: DataFrame | None
 
     @classmethod
     def build(cls, landed: Landed, opts: Options, persist: bool = False,
@@ -113,20 +116,21 @@ def _scope_filter(df: DataFrame, scope: str | int) -> DataFrame:
     return df.filter(F.col("scope_id") == int(scope))
 
 
-def assemble(landed: Landed, opts: Options, scope: str | int = 0,
+def assemble(landed: Landed | None, opts: Options, scope: str | int = 0,
              norm: Normalized | None = None, attendance: bool = True, persist: bool = False) -> Dataset:
     """The dataset of every guild for the window in ``opts``.
 
     ``scope`` is 0 (whole reports), a boss encounter id, ``"bosses"`` (every
     boss scope at once) or ``"all"``. The last raid night (``days = -1``) is
-    always resolved from whole reports.
+    always resolved from whole reports. Without ``landed``, the window ends
+    at the newest fetch of the reports in ``norm``.
     """
     norm = norm or Normalized.build(landed, opts, persist)
 
     def keep(df: DataFrame) -> DataFrame:
         return df.persist() if persist else df
 
-    as_of = S.as_of_column(opts, landed.log_listing)
+    as_of = S.as_of_column(opts, norm.reports if landed is None else landed.log_listing)
     reports = _scope_filter(norm.reports, scope)
     whole = norm.reports.filter(F.col("scope_id") == 0)
     in_window = S.timeframe_filter(reports, opts, as_of, whole_reports=whole)

@@ -27,6 +27,7 @@ from raidlens.operators.versions import (
 from raidlens.options import DIFFICULTY_LABELS, Options
 from raidlens.plans import bosses as B
 from raidlens.plans import findings as FN
+from raidlens.plans import trends as T
 from raidlens.plans.dataset import Dataset, Normalized, assemble
 from raidlens.plans.load import load as load_reports
 from raidlens.plans.load import report_rows
@@ -72,7 +73,8 @@ def _norm(spark: SparkSession, folder: str, opts: Options) -> tuple[Landed, Norm
         norm = Normalized.build(landed, opts, persist=False)
         return landed, materialize_fields(norm, fresh_dir(spark, "normalized"))
 
-    return _memo(("norm", _session_key(spark), _files(spark, folder), opts), build)
+    # The window applies to the dataset only, so all windows share these tables.
+    return _memo(("norm", _session_key(spark), _files(spark, folder), opts.with_(days=0, as_of_ms=None)), build)
 
 
 def _dataset(spark: SparkSession, folder: str, opts: Options, scope="all",
@@ -607,6 +609,31 @@ def boss_menu(spark, folder, opts: Options = DEFAULT):
     return B.boss_menu(B.boss_catalog(ds))
 
 
+def boss_progression(spark, folder, opts: Options = DEFAULT.with_(days=0)):
+    """Each guild's progress on each boss, night by night."""
+    landed, ds = _dataset(spark, folder, opts, "bosses")
+    return T.boss_progression(ds)
+
+
+def boss_death_breakdown(spark, folder, opts: Options = DEFAULT.with_(days=0)):
+    """Who dies on each boss, how often first, when and to what."""
+    landed, ds = _dataset(spark, folder, opts, "bosses")
+    return T.boss_death_breakdown(ds, opts)
+
+
+def boss_class_benchmarks(spark, folder, opts: Options = DEFAULT.with_(days=0)):
+    """Each raider's damage rate on each boss against the same class and role in all guilds."""
+    landed, ds = _dataset(spark, folder, opts, "bosses")
+    return T.boss_class_benchmarks(ds)
+
+
+def player_monthly_trend(spark, folder, opts: Options = DEFAULT.with_(days=0)):
+    """Each core player's attendance, damage rate and early deaths by month."""
+    landed, norm = _norm(spark, folder, opts)
+    landed, ds = _dataset(spark, folder, opts, 0)
+    return T.player_monthly_trend(ds, norm.ctx, opts)
+
+
 def findings_triage(spark, folder, opts: Options = DEFAULT, category: str | None = None):
     h = overall_findings(spark, folder, opts).headers
     t = FN.triage(h, category)
