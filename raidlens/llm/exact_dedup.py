@@ -17,6 +17,11 @@ def without_white_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
 
 
+def digest(bare: Column) -> Column:
+    """SHA-256 of a text without white space, as 32 bytes."""
+    return F.unhex(F.sha2(F.encode(bare, "UTF-8"), 256))
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -35,7 +40,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = write_read(texts.select(
         "id", F.coalesce("chars", F.lit(0)).alias("chars"), F.length("bare").alias("length"),
         F.xxhash64(F.substring("bare", 1, PREFIX_CHARS)).alias("prefix"),
-        F.unhex(F.sha2(F.encode("bare", "UTF-8"), 256)).alias("digest")), fresh_dir(spark, "exact-dedup"))
+        digest(F.col("bare")).alias("digest")), fresh_dir(spark, "exact-dedup"))
 
     def shared(level: DataFrame, *keys: str) -> DataFrame:
         repeated = write_read(level.groupBy(*keys).count().filter("count > 1").select(*keys),
@@ -55,9 +60,15 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``exact_groups`` keeps, with all their columns; rows without an id stay."""
-    dropped = exact_groups(docs, id_col, text_col).filter("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that ``exact_groups`` keeps, with all their columns; rows without an id stay.
+
+    A row goes by its id and text, so another text under a repeated id is not lost.
+    """
+    dropped = exact_groups(docs, id_col, text_col).filter("not kept").select(
+        F.col(id_col).alias("id"), F.unhex("text_sha256").alias("digest"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"),
+                       digest(without_white_space(F.col(text_col))).alias("digest"))
+    return rows.join(dropped, ["id", "digest"], "left_anti").select("row.*")
 
 
 def document_exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,3 +100,9 @@ def test_fingerprints_feel_edits_order_and_repeats(spark):
     prints = fingerprint_documents(table(spark, [(1, None), (2, ""), (3, "b b b b b"), (4, "b b b b"), (None, "b b b b")]))
     got = [r.fingerprint for r in prints.collect()]
     assert got[0] == got[1] != got[2] != got[3] == got[4]
+
+
+def test_another_text_under_a_repeated_id_stays(spark):
+    docs = spark.createDataFrame([(1, "same text", "x"), (5, "sametext", "y"), (5, "other", "z"), (None, "other", "w")],
+                                 "doc_id long, text string, digest string")
+    assert sorted(r.digest for r in drop_exact_copies(docs).collect()) == ["w", "x", "z"]
