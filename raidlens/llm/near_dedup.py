@@ -5,7 +5,8 @@
 3. Texts that share a band key are candidates; connected candidates form a cluster.
 4. Within a cluster, bit counts of the packed signatures estimate the similarity, corrected for chance
    agreement. Pairs that may reach the threshold are compared on their full sets until all that are
-   linked hang together; pairs that already do are passed over.
+   linked hang together; pairs that already do are passed over. In large clusters each text first
+   meets the one it shares most band keys with, and what this connects is not compared again.
 
 A pair that shares 80 per cent has no band key in common with a probability of three in a million. Clusters of any
 size are cut into blocks, and each task compares two blocks, so no group is gathered in one place and
@@ -186,10 +187,11 @@ def near_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text
 
     keys = write_read(rows.select("id", F.explode("bands").alias("key")), fresh_dir(spark, "near-bands"))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    candidates = keys.join(shared.select("key", "low"), "key").select(F.col("id").alias("a"), F.col("low").alias("b"))
+    candidates = write_read(keys.join(shared.select("key", "low"), "key").select(
+        F.col("id").alias("a"), F.col("low").alias("b")), fresh_dir(spark, "near-candidates"))
     clusters = connected_components(candidates)
     confirmed = write_read(_confirm(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
-                                    described, clusters, percent), fresh_dir(spark, "near-links"))
+                                    described, candidates, clusters, percent), fresh_dir(spark, "near-links"))
     components = connected_components(confirmed)
 
     rows = described.join(copied, "set_key", "left").select(
@@ -201,19 +203,61 @@ def near_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text
         F.col("id").eqNullSafe(label).alias("kept"))
 
 
-def _confirm(docs: DataFrame, described: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+def _confirm(docs: DataFrame, described: DataFrame, candidates: DataFrame, clusters: DataFrame,
+             percent: int) -> DataFrame:
     """Links (a, b) within clusters that hold on full sets and connect all that do."""
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (clusters.join(sizes, "component")
-               .select(F.col("node").alias("id"), "component", "blocks",
-                       F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
-               .join(described.select("id", "bits").dropDuplicates(["id"]), "id"))
-    texts = docs.join(members, "id").select(
-        "component", "id", "bits", "text", "block",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    pairs = texts.select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                         "block", "id", "bits", "text")
+    texts = docs.join(described.select("id", "bits").dropDuplicates(["id"]), "id")
+    first = write_read(_compare(texts, _with_leaders(candidates, clusters), percent),
+                       fresh_dir(docs.sparkSession, "near-links"))
+    return _compare(texts, _within_clusters(clusters, first), percent).union(first)
 
+
+def _with_leaders(candidates: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Comparisons of each text of a large cluster with one other: the first text of most of its bands.
+
+    A row puts a text into ``block`` of the comparison (``task``, ``i``, ``j``) of two blocks. The leader
+    is block 0 and meets its followers in blocks, so a text with very many is no hot spot.
+    """
+    large = clusters.groupBy("component").count().filter(F.col("count") > BLOCK)
+    crowded = clusters.join(large, "component", "left_semi").select(F.col("node").alias("a"))
+    leaders = write_read(candidates.filter("a <> b").join(crowded, "a", "left_semi").groupBy(F.col("a").alias("id")).agg(
+        F.mode("b", True).alias("task")), fresh_dir(candidates.sparkSession, "near-leaders"))
+    sizes = leaders.groupBy("task").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), "blocks").cast("int") + 1
+    followers = leaders.join(sizes, "task").select("id", "task", F.lit(0).alias("i"), block.alias("j"), block.alias("block"))
+    return followers.union(sizes.select(F.col("task").alias("id"), "task", F.lit(0), F.explode(F.sequence(F.lit(1), "blocks")),
+                                        F.lit(0)))
+
+
+def _within_clusters(clusters: DataFrame, first: DataFrame) -> DataFrame:
+    """Comparisons of all blocks of each cluster, but for texts that the links ``first`` connect already.
+
+    The largest connected set of a cluster gets blocks of its own, which only meet those of the other texts.
+    So the work on a huge group of copies grows with its size and not with its square.
+    """
+    joined = connected_components(first).withColumnRenamed("component", "set")
+    members = write_read(clusters.join(joined, "node", "left").select(
+        F.col("node").alias("id"), F.col("component").alias("task"), F.coalesce("set", "node").alias("set")),
+        fresh_dir(clusters.sparkSession, "near-members"))
+    sets = members.groupBy("task", "set").agg(F.count("*").alias("n"))
+    done = F.when(F.max("n") > 1, F.max("n")).otherwise(0)
+    sizes = sets.groupBy("task").agg(
+        F.max_by("set", F.struct("n", "set")).alias("largest"), F.ceil(done / BLOCK).cast("int").alias("closed"),
+        F.ceil((F.sum("n") - done) / BLOCK).cast("int").alias("open"))
+    connected = (F.col("set") == F.col("largest")) & (F.col("closed") > 0)
+
+    def spread(blocks: str):
+        return F.pmod(F.xxhash64("id"), F.greatest(blocks, F.lit(1))).cast("int")
+
+    return (members.join(sizes, "task")
+            .withColumn("block", F.when(connected, F.col("open") + spread("closed")).otherwise(spread("open")))
+            .withColumn("others", F.when(connected, F.col("open")).otherwise(F.col("open") + F.col("closed")))
+            .filter("others > 0").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+            .select("id", "task", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block"))
+
+
+def _compare(texts: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) found by the comparisons that ``places`` lays out; each is one group of a task."""
     def compare(batches):
         def rows():
             for b in batches:
@@ -228,8 +272,9 @@ def _confirm(docs: DataFrame, described: DataFrame, clusters: DataFrame, percent
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
 
-    keys = ["component", "i", "j"]
-    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+    keys = ["task", "i", "j"]
+    return (texts.join(places, "id").select(*keys, "block", "id", "bits", "text")
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long"))
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
