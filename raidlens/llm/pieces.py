@@ -1,8 +1,10 @@
-"""Encoding and decoding with SentencePiece pieces: an Aho-Corasick automaton drives a one-pass Viterbi.
+"""Encoding and decoding with SentencePiece pieces, by merges or by the highest total score.
 
-The automaton reports every piece that ends at a character; each relaxes the best score up to there.
-Where no piece crosses from a word into the space before the next one, the best segmentation of a text
-is that of its words end to end, so each distinct word is segmented once per worker process.
+The scores of a BPE model are the ranks of its merges: they tell which pair to join next and must not be
+added up. Those of a unigram model are log probabilities. There an Aho-Corasick automaton drives a one-pass
+Viterbi: it reports every piece that ends at a character, and each relaxes the best score up to there.
+Where no piece crosses from a word into the space before the next one, the pieces of a text are those of
+its words end to end, so each distinct word is split once per worker process.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from sentencepiece import sentencepiece_model_pb2
 
 #: How pieces write a space.
 SPACE = "▁"
@@ -30,7 +33,12 @@ class Pieces(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
-        sp = sentencepiece.SentencePieceProcessor(model_proto=model)
+        spec = sentencepiece_model_pb2.ModelProto.FromString(model)
+        self.split = self.segment if spec.trainer_spec.model_type == spec.trainer_spec.UNIGRAM else self.merge
+        # Texts must decode to what they were, and ``encode`` adds the first space.
+        spec.normalizer_spec.precompiled_charsmap = b""
+        spec.normalizer_spec.add_dummy_prefix = spec.normalizer_spec.remove_extra_whitespaces = False
+        self.library = sp = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
         kinds = range(sp.get_piece_size())
         self.bytes = {int(sp.id_to_piece(i)[1:-1], 16): i for i in kinds if sp.is_byte(i)}
         normal = [i for i in kinds if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
@@ -49,6 +57,17 @@ class Pieces(dict):
         if len(self.bytes) < 256:
             raise ValueError("the model has no byte pieces, so not every text could be decoded again")
 
+    def merge(self, text: str) -> list[int]:
+        """Piece ids after joining neighbours in the order of the model's merges.
+
+        The character that stands for a space becomes byte pieces.
+        """
+        first, *others = text.split(SPACE)
+        ids = self.library.encode(first)
+        for part in others:
+            ids += [self.bytes[b] for b in SPACE.encode()] + self.library.encode(part)
+        return ids
+
     def segment(self, text: str) -> list[int]:
         """Piece ids with the highest total score; of equal ones, the longest last piece.
 
@@ -84,13 +103,16 @@ class Pieces(dict):
         return ids[::-1]
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.segment(word), "<i4").tobytes()
+        ids = np.array(self.split(word), "<i4").tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        """Piece ids of a text, which begins with an added space as in SentencePiece."""
+        """Piece ids of a text, which begins with an added space; the same as SentencePiece's own.
+
+        Only the character that stands for a space differs, and texts that a model would normalize.
+        """
         if not text:
             return np.empty(0, "<i4")
         if len(self) > MAX_WORDS:

@@ -1,5 +1,6 @@
 """Token counts, token-id files and pieces against the tokenizer libraries."""
 
+import io
 import os
 import zlib
 
@@ -96,3 +97,28 @@ def test_pieces_have_the_highest_total_score():
 
     for word in (" hello", " thinking", " re", " onward", "  ab"):
         assert sum(map(sp.get_score, pieces.segment(word))) == best(word.replace(" ", SPACE))
+
+
+def test_merged_pieces_are_those_of_the_library(spark, docs):
+    path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    sp = sentencepiece.SentencePieceProcessor(model_file=path)
+    got = {r.doc_id: r.piece_ids for r in encode_pieces(docs, path).collect()}
+    for i, text in enumerate(TEXTS):
+        if SPACE not in (text or ""):
+            assert got[i * 3] == sp.encode(text or "")
+    with open(path, "rb") as f:
+        pieces = Pieces(f.read())
+    for text in ("the", "international", " two  spaces   before and after  ", "       "):
+        assert pieces.encode(text).tolist() == sp.encode(text)
+
+
+def test_unigram_pieces_are_those_of_the_library():
+    rng, model = np.random.default_rng(3), io.BytesIO()
+    words = ["".join(rng.choice(list("abcdeinrst"), rng.integers(2, 9))) for _ in range(300)]
+    lines = [" ".join(rng.choice(words, 12)) for _ in range(600)]
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(lines), model_writer=model, vocab_size=500, model_type="unigram", byte_fallback=True,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, minloglevel=2)
+    pieces, sp = Pieces(model.getvalue()), sentencepiece.SentencePieceProcessor(model_proto=model.getvalue())
+    for line in lines[:100]:
+        assert pieces.encode(line).tolist() == sp.encode(line)
