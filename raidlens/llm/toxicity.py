@@ -1,8 +1,10 @@
-"""Toxicity by nearest labelled examples under exact TF-IDF cosine.
+"""Toxicity by nearest labelled examples under exact cosine of weighted TF-IDF vectors.
 
-Features are words and their beginnings, which also catches inflected forms. Examples sit in an
-inverted index whose postings are cut into blocks with the largest weight of each; a search visits
-blocks in the order of the bound this gives and stops once no block can hold a nearer example.
+Features are words and their beginnings, which also catches inflected forms. Every feature of a text
+counts, also in its length. Its TF-IDF weight grows with how much the feature's frequency differs between
+the labels, since a few insults would vanish among hundreds of plain words. Every example is compared:
+features that many examples share meet them in one matrix product for a batch of texts, the others
+through postings; the few nearest are then computed again in full precision.
 """
 
 from __future__ import annotations
@@ -21,83 +23,117 @@ from raidlens.session import fresh_dir
 
 #: Labelled rows to learn from, at most.
 MAX_EXAMPLES = 6000
-#: Features whose frequency differs most between the labels, at most, and the least z-score of that.
-MAX_FEATURES, LEAST_Z = 2000, 4.0
+#: Weight of a feature that is as frequent under both labels, where others have their z-score besides.
+PLAIN_WEIGHT = 0.1
+#: Features named as evidence: the least z-score and the fewest examples.
+LEAST_Z, LEAST_SEEN = 4.0, 5
 BEGINNINGS = (4, 5)
-BLOCK, NEIGHBOURS = 64, 9
-MAX_WORDS = 600_000
+#: Features with a row in the matrix, texts to multiply at once, and a bound on the product's rounding.
+FREQUENT, BATCH, ROUNDING = 1024, 128, 1e-4
+NEIGHBOURS = 9
+MAX_WORDS = 300_000
 
 
-def features(word: str) -> set[str]:
+def features(word: str) -> list[str]:
     """The word without outer marks, and its first 4 and 5 letters with a star."""
     bare = word.strip(string.punctuation)
-    return {bare, *(bare[:n] + "*" for n in BEGINNINGS if len(bare) >= n)} if bare else set()
+    return [bare, *(bare[:n] + "*" for n in BEGINNINGS if len(bare) >= n)] if bare else []
 
 
 class NearestExamples:
     """Exact nearest neighbours among labelled texts, with votes turned into probabilities."""
 
     def __init__(self, ids: list, texts: list[str], toxic: list[int]):
-        counts = [Counter(f for w in t.lower().split() for f in features(w)) for t in texts]
-        toxic = np.array(toxic, float)
-        self.prior = (toxic.sum() + 0.5) / (len(toxic) + 1)
-        self.number = {f: i for i, f in enumerate(self._telling(counts, toxic))}
-        seen = Counter(f for c in counts for f in c if f in self.number)
-        self.idf = np.array([math.log((len(texts) + 1) / (seen[f] + 1)) + 1 for f in self.number])
-        vectors = [self.vector({self.number[f]: n for f, n in c.items() if f in self.number}) for c in counts]
-        indexed = [i for i, (f, _) in enumerate(vectors) if len(f)]
-        self.ids, self.toxic = [ids[i] for i in indexed], toxic[indexed]
-        blocks = -(-len(indexed) // BLOCK)
-        self.weights = np.zeros((len(self.number), blocks * BLOCK), np.float32)
-        for row, i in enumerate(indexed):
-            self.weights[vectors[i][0], row] = vectors[i][1]
-        self.highest = self.weights.reshape(len(self.number), blocks, BLOCK).max(axis=2) if blocks else None
+        self.ids, self.toxic = ids, np.array(toxic, float)
+        self.prior = (self.toxic.sum() + 0.5) / (len(ids) + 1)
+        self.number: dict[str, int] = {}
         self.words: dict[str, tuple[int, ...]] = {}
-        own = np.full(len(texts), -1)
-        own[indexed] = np.arange(len(indexed))
-        votes = np.array([self.vote(*self.search(*v, without=o)[:2]) for v, o in zip(vectors, own)])
-        self.slope, self.offset = self._fit(votes, toxic)
-
-    @staticmethod
-    def _telling(counts: list[Counter], toxic: np.ndarray) -> list[str]:
-        """Features whose document frequency differs significantly between the labels."""
-        total, bad = Counter(), Counter()
-        for c, t in zip(counts, toxic):
-            total.update(c.keys())
-            if t:
-                bad.update(c.keys())
-        n, n_bad = len(toxic), int(toxic.sum())
+        counts = [self.count(t) for t in texts]
+        self.known = len(self.number)
+        self.names = list(self.number)
+        self.starts = np.cumsum([0, *(len(f) for f, _ in counts)])
+        self.features = np.concatenate([np.empty(0, np.int32), *(f for f, _ in counts)]).astype(np.int32)
+        rows = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(self.starts))
+        seen = np.bincount(self.features, minlength=self.known)
+        z = self._z(seen, np.bincount(self.features, self.toxic[rows], self.known))
+        self.telling = (z >= LEAST_Z) & (seen >= LEAST_SEEN)
+        # The last weight is that of features without examples.
+        self.weight = (np.log((len(ids) + 1) / (np.append(seen, 0) + 1)) + 1) * (PLAIN_WEIGHT + np.append(z, 0))
+        vectors = [self.vector(*c) for c in counts]
+        self.values = np.concatenate([np.empty(0), *(w for _, w in vectors)]).astype(np.float32)
+
+        frequent = np.argsort(-seen, kind="stable")[:FREQUENT]
+        self.place = np.full(self.known, -1)
+        self.place[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(frequent), len(ids)), np.float32)
+        place = self.place[self.features]
+        self.matrix[place[place >= 0], rows[place >= 0]] = self.values[place >= 0]
+        rare = np.flatnonzero(place < 0)
+        rare = rare[np.argsort(self.features[rare], kind="stable")]
+        self.posting_rows, self.posting_values = rows[rare], self.values[rare]
+        self.posting_starts = np.searchsorted(self.features[rare], np.arange(self.known + 1))
+
+        found = self.search(vectors, range(len(ids)))
+        self.slope, self.offset = self._fit(np.array([self.vote(near, bad) for near, bad, _ in found]), self.toxic)
+
+    def _z(self, seen: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        """How significantly each feature's document frequency differs between the labels."""
+        n, n_bad = len(self.toxic), self.toxic.sum()
         if not 0 < n_bad < n:
-            return []
-
-        def z(f: str) -> float:
-            p = total[f] / n
-            return (bad[f] / n_bad - (total[f] - bad[f]) / (n - n_bad)) / math.sqrt(
-                p * (1 - p) * (1 / n_bad + 1 / (n - n_bad)) + 1e-12)
-        scored = [(abs(z(f)), f) for f, k in total.items() if 5 <= k < n]
-        return [f for s, f in sorted(scored, key=lambda x: (-x[0], x[1]))[:MAX_FEATURES] if s >= LEAST_Z]
-
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Feature numbers and TF-IDF weights of length 1."""
-        f = np.array(sorted(counts), np.int64)
-        w = np.array([1 + math.log(counts[i]) for i in f.tolist()]) * self.idf[f] if len(f) else np.empty(0)
-        return f, w / np.linalg.norm(w) if len(f) else w
-
-    def search(self, f: np.ndarray, w: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cosine, label and row of the nearest examples, nearest first; ties go to the lower row."""
-        best = np.empty((0, 2))
-        if len(f) and self.highest is not None:
-            bounds = w @ self.highest[f]
-            for b in np.argsort(-bounds, kind="stable"):
-                if bounds[b] <= 0 or len(best) == NEIGHBOURS and bounds[b] < best[-1, 0] - 1e-6:
-                    break
-                rows = np.arange(b * BLOCK, (b + 1) * BLOCK)
-                near = w @ self.weights[f, b * BLOCK : (b + 1) * BLOCK]
-                found = (near > 0) & (rows != without)
-                best = np.concatenate([best, np.stack([near[found], rows[found]], 1)])
-                best = best[np.lexsort((best[:, 1], -best[:, 0]))][:NEIGHBOURS]
-        rows = best[:, 1].astype(int)
-        return best[:, 0], self.toxic[rows], rows
+            return np.zeros(len(seen))
+        p = seen / n
+        return np.abs(bad / n_bad - (seen - bad) / (n - n_bad)) / np.sqrt(
+            p * (1 - p) * (1 / n_bad + 1 / (n - n_bad)) + 1e-12)
+
+    def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the text's features, ascending, and how often each occurs; new features get new numbers."""
+        counts: dict[int, int] = {}
+        for word, times in Counter(text.lower().split()).items():
+            own = self.words.get(word)
+            if own is None:
+                own = tuple([self.number.setdefault(f, len(self.number)) for f in features(word)])
+                if len(word) <= 64:
+                    self.words[word] = own
+            for f in own:
+                counts[f] = counts.get(f, 0) + times
+        f = np.fromiter(counts, np.int64, len(counts))
+        order = np.argsort(f)
+        return f[order], np.fromiter(counts.values(), float, len(counts))[order]
+
+    def vector(self, f: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The features that examples have, with their weights in a vector of length 1 over all features."""
+        w = (1 + np.log(times)) * self.weight[np.minimum(f, self.known)]
+        old = np.searchsorted(f, self.known)
+        return f[:old], w[:old] / np.sqrt(np.sum(np.sort(w) ** 2)) if old else w[:old]
+
+    def search(self, vectors: list[tuple[np.ndarray, np.ndarray]], without: range | None = None) -> list[tuple]:
+        """For each vector cosine, label and row of the nearest examples, nearest first; ties go to the lower row.
+
+        ``without`` names one row for each vector that does not count.
+        """
+        found, query = [], np.zeros(self.known)
+        for start in range(0, len(vectors), BATCH):
+            batch = vectors[start : start + BATCH]
+            left = np.zeros((len(batch), len(self.matrix)), np.float32)
+            for i, (f, w) in enumerate(batch):
+                place = self.place[f]
+                left[i, place[place >= 0]] = w[place >= 0]
+            for i, ((f, w), near) in enumerate(zip(batch, left @ self.matrix)):
+                first = self.posting_starts[f]
+                sizes = self.posting_starts[f + 1] - first
+                at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                near = near + np.bincount(self.posting_rows[at], self.posting_values[at] * np.repeat(w, sizes), len(near))
+                if without is not None:
+                    near[without[start + i]] = 0
+                least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] - ROUNDING if len(near) > NEIGHBOURS else 0
+                rows = np.flatnonzero((near > 0) & (near >= least))
+                query[f] = w
+                spans = [slice(self.starts[r], self.starts[r + 1]) for r in rows]
+                near = np.array([query[self.features[s]] @ self.values[s] for s in spans])
+                query[f] = 0
+                best = np.lexsort((rows, -near))[:NEIGHBOURS]
+                found.append((near[best], self.toxic[rows[best]], rows[best]))
+        return found
 
     def vote(self, near: np.ndarray, toxic: np.ndarray) -> float:
         """Labels weighted by nearness; the share of toxic labels counts as one more, weak neighbour."""
@@ -116,26 +152,18 @@ class NearestExamples:
             beta += np.clip(step, -5, 5)
         return float(beta[0]), float(beta[1])
 
-    def score(self, text: str) -> tuple[float, list, list[str]]:
-        """Probability of being toxic, the nearest examples' ids and the features that met them."""
-        words, counts = text.lower().split(), Counter()
-        if len(self.words) > MAX_WORDS:
-            self.words.clear()
-        for word in set(words):
-            own = self.words.get(word)
-            if own is None:
-                own = tuple(self.number[f] for f in features(word) if f in self.number)
-                if len(word) <= 64:
-                    self.words[word] = own
-            if own:
-                times = words.count(word)
-                for i in own:
-                    counts[i] += times
-        f, w = self.vector(counts)
-        near, toxic, rows = self.search(f, w)
-        p = 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * self.vote(near, toxic) + self.offset))))
-        names = list(self.number)
-        return p, [self.ids[r] for r in rows], sorted(names[i] for i in counts)
+    def score(self, texts: list[str]) -> list[tuple[float, list, list[str]]]:
+        """For each text the probability of being toxic, the nearest examples' ids and its telling features."""
+        scored = []
+        for start in range(0, len(texts), BATCH):
+            if len(self.words) > MAX_WORDS:
+                self.words.clear()
+                self.number = {f: i for i, f in enumerate(self.names)}
+            vectors = [self.vector(*self.count(t)) for t in texts[start : start + BATCH]]
+            for (f, _), (near, toxic, rows) in zip(vectors, self.search(vectors)):
+                p = 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * self.vote(near, toxic) + self.offset))))
+                scored.append((p, [self.ids[r] for r in rows], sorted(self.names[i] for i in f[self.telling[f]])))
+        return scored
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -143,8 +171,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """One row per row of ``docs``: id, ``score`` (0 to 1), ``neighbours`` (example ids), ``evidence`` (features).
 
     ``labels`` holds ids with 1 for toxic and 0 for clean; null labels are ignored. At most MAX_EXAMPLES
-    of them, chosen by a hash of the id, become examples. Null and empty texts and texts without telling
-    features have no neighbours and get the calibrated base rate. Repeated rows score alike.
+    of them, chosen by a hash of the id, become examples. Null and empty texts and texts that share no
+    feature with an example have no neighbours and get the calibrated base rate. Repeated rows score alike.
+    Evidence are the text's features that are significantly more frequent under one of the labels.
     """
     spark = docs.sparkSession
     chosen = write_read(labels.filter(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).alias("toxic"))
@@ -155,7 +184,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def score(batches):
         for b in batches:
-            found = [shared.value.score(t or "") for t in b.column(1).to_pylist()]
+            found = shared.value.score([t or "" for t in b.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array([x[0] for x in found], pa.float64()),
                  pa.array([x[1] for x in found], pa.list_(b.schema.field(0).type)),

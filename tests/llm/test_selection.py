@@ -55,16 +55,35 @@ def test_toxicity_of_unseen_texts(labelled):
 
 def test_search_equals_all_cosines():
     rng = random.Random(4)
-    words = [f"word{i}x" for i in range(60)]
-    texts = [" ".join(rng.choices(words[: 40 if i % 3 else 60], k=12)) for i in range(500)]
+    words = [f"word{i}x" for i in range(60)] + [f"{i}rare" for i in range(3000)]
+    texts = [" ".join(rng.choices(words[: 40 if i % 3 else 60], k=12) + rng.choices(words, k=8)) for i in range(500)]
     model = NearestExamples(list(range(500)), texts, [int(i % 3 == 0) for i in range(500)])
-    assert len(model.number) > 5
+    assert model.known > len(model.matrix)  # so that some features are met through postings
+    every = np.zeros((500, model.known))
+    for row, text in enumerate(texts):
+        f, w = model.vector(*model.count(text))
+        every[row, f] = w
+    assert np.allclose(np.linalg.norm(every, axis=1), 1)
     for _ in range(50):
-        f = np.array(sorted(rng.sample(range(len(model.number)), 4)))
+        f = np.array(sorted(rng.sample(range(model.known), 30)))
         w = np.array([rng.random() for _ in f])
-        near, _, _ = model.search(f, w)
-        every = np.sort(w @ model.weights[f])[::-1][: len(near)]
-        assert np.allclose(near, every, atol=1e-6)
+        [(near, _, rows)] = model.search([(f, w)])
+        cosines = every[:, f] @ w
+        assert len(near) == min(9, np.count_nonzero(cosines))
+        assert np.allclose(near, np.sort(cosines)[::-1][: len(near)], atol=1e-6)
+        assert np.allclose(near, cosines[rows], atol=1e-6)
+
+
+def test_examples_with_rare_words_are_found_and_whole_texts_compared():
+    """Made-up texts: one toxic example shares no word with others, and a long clean text holds one insult."""
+    rng = random.Random(5)
+    plain = [f"{a}{b}" for a in "bcdfgh" for b in ("all", "ook", "ine", "ust", "and", "ore")]
+    texts = [" ".join(rng.choices(plain, k=30) + ["scum"] * (i % 5 == 0)) for i in range(200)]
+    model = NearestExamples(list(range(201)), [*texts, "vile wretched maggot"], [int(i % 5 == 0) for i in range(201)])
+    [(score, neighbours, _)] = model.score(["vile wretched maggot"])
+    assert neighbours == [200] and score >= 0.5
+    [(near, _, _)] = model.search([model.vector(*model.count(" ".join(f"{i}th" for i in range(5000)) + " scum"))])
+    assert 0 < near[0] < 0.9
 
 
 def test_mixing_meets_target_weights(spark):
