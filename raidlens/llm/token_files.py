@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from raidlens.llm.word_encoder import cached_encoder
 from raidlens.session import fresh_dir
@@ -162,6 +163,37 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     return stored.mapInArrow(rows, f"`{id_col}` {kind}, start long, n_tokens long, ids binary, id_bytes int")
 
 
+def read_chosen(spark: SparkSession, path: str, chosen: list, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``read_token_files`` whose id is in ``chosen``; null is no id.
+
+    Only segments with such a document are opened, and only its own bounds are decoded.
+    """
+    stored = spark.read.parquet(path)
+    sizes = sorted(stored.groupBy("part").sum("n_ids").collect())
+    base = dict(zip([p for p, _ in sizes], accumulate([n for _, n in sizes], initial=0)))
+    wanted = {x for x in chosen if x is not None}
+
+    def rows(batches):
+        for b in batches:
+            for s in b.to_pylist():
+                bounds = EliasFano(len(s["docs"]), s["low_bits"], s["low"], s["high"], s["select"])
+                at = [i for i, doc in enumerate(s["docs"]) if doc in wanted]
+                starts, ends = [bounds.select(i - 1) if i else 0 for i in at], [bounds.select(i) for i in at]
+                w, before = s["id_bytes"], base[s["part"]] + s["ids_before"]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([s["docs"][i] for i in at], b.schema.field("docs").type.value_type),
+                     pa.array([before + i for i in starts], pa.int64()),
+                     pa.array([j - i for i, j in zip(starts, ends)], pa.int64()),
+                     pa.array([s["ids"][i * w : j * w] for i, j in zip(starts, ends)], pa.binary()),
+                     pa.array([w] * len(at), pa.int32())],
+                    names=[id_col, "start", "n_tokens", "ids", "id_bytes"])
+
+    docs = stored.schema["docs"].dataType
+    some = F.arrays_overlap("docs", F.array(*map(F.lit, wanted)).cast(docs))
+    return stored.filter(some).mapInArrow(
+        rows, f"`{id_col}` {docs.elementType.simpleString()}, start long, n_tokens long, ids binary, id_bytes int")
+
+
 def ids_checksum(tokens: DataFrame) -> DataFrame:
     """Replace ``ids`` by ``ids_crc32``: the CRC-32 of the ids as little-endian unsigned 32-bit integers."""
     def rows(batches):

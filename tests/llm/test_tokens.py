@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from raidlens.llm.pieces import SPACE, Pieces, decode_pieces, encode_pieces
 from raidlens.llm.token_counts import count_tokens
-from raidlens.llm.token_files import EliasFano, ids_checksum, read_token_files, write_token_files
+from raidlens.llm.token_files import EliasFano, ids_checksum, read_chosen, read_token_files, write_token_files
 from raidlens.session import fresh_dir
 
 #: Made up for the test: odd characters, special strings, cases that tokenizers treat apart.
@@ -57,6 +57,16 @@ def test_token_files_hold_every_document_in_order(spark, docs, library):
         start += len(ids)
 
 
+def test_chosen_documents_are_read_alone(spark, docs):
+    path = fresh_dir(spark, "test")
+    many = docs.select("doc_id", "text").union(spark.range(100, 400).selectExpr("id", "repeat('word ', int(id % 7))"))
+    write_token_files(many, path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", 2)
+    every = {r.doc_id: r for r in read_token_files(spark, path).collect()}
+    chosen = [0, 27, 100, 165, 399]
+    assert sorted(read_chosen(spark, path, [*chosen, None, 5000]).collect()) == [every[i] for i in chosen]
+    assert read_chosen(spark, path, []).count() == 0
+
+
 def test_token_files_without_documents(spark, docs):
     path = fresh_dir(spark, "test")
     write_token_files(docs.limit(0), path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", 2)
