@@ -270,6 +270,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(rules, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(F.encode(listed(rules), "UTF-8"), 256).alias("base_sha256"),
+    def counted(kind):
+        return F.size(F.filter(rules, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(counted, KINDS), F.sha2(F.encode(listed(rules), "UTF-8"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
