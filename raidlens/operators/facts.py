@@ -2,7 +2,8 @@
 
 Every fact stream is joined once to the loaded context rows on the version
 key, which both keeps only loaded versions' lines and supplies the roster,
-actor list and kept fight bounds used by the row expressions. Facts carry
+actor names and kept fight bounds used by the row expressions. The joined rows,
+``report_entries`` and ``useful_events``, hold all that the fact tables need. Facts carry
 ``scope_id``: 0 for the whole report, otherwise a boss encounter id.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from raidlens.functions import variant as V
 from raidlens.functions.abilities import with_kind
 from raidlens.operators.versions import (
-    VERSION_KEY, actor_name, assigned_fight, first_class, in_roster, kept_fight,
+    VERSION_KEY, actor_name, assigned_fight, first_class, in_roster, kept_fight, names_by_id,
 )
 from raidlens.options import Options
 from raidlens.sources.landed import Landed, event_pages_scan, role_entries, table_entries
@@ -71,7 +72,7 @@ def scope_reports(ctx: DataFrame, fights_df: DataFrame) -> DataFrame:
     """
     scoped = with_scopes(fights_df)
     ids = scoped.select(*VERSION_KEY, "scope_id", "fight_id", F.explode("friendly_players").alias("pid"))
-    lookup = ids.join(ctx.select(*VERSION_KEY, "actor_list"), VERSION_KEY, "inner").select(
+    lookup = ids.join(ctx.select(*VERSION_KEY, names_by_id(F.col("actor_list")).alias("names")), VERSION_KEY, "inner").select(
         *VERSION_KEY, "scope_id", actor_name(F.col("pid")).alias("name")
     )
     present = lookup.groupBy(*VERSION_KEY, "scope_id").agg(
@@ -106,156 +107,82 @@ def scope_reports(ctx: DataFrame, fights_df: DataFrame) -> DataFrame:
 TABLE_TYPES = ["DamageDone", "Healing", "Casts", "Deaths"]
 
 
-def entries_with_context(landed: Landed, ctx: DataFrame) -> DataFrame:
-    """Aggregate-table entries of loaded versions, named, with the context arrays.
+def report_entries(landed: Landed, ctx: DataFrame) -> DataFrame:
+    """Aggregate-table entries of the loaded versions' roster players, typed, with class and fight of death.
 
     One scan, de-duplication and context join serves every table type.
     """
-    rows = table_entries(landed.log_tables, TABLE_TYPES)
-    rows = _with_context(rows, ctx, ["roster", "actor_list", "start_time", "kept_fights"])
-    return rows.withColumn("player", V.get(F.col("e"), "$.name", "string"))
-
-
-def _named_entries(landed: Landed, ctx: DataFrame, data_type: str, entries: DataFrame | None = None) -> DataFrame:
-    rows = entries_with_context(landed, ctx) if entries is None else entries
-    return rows.filter(F.col("data_type") == data_type).filter(in_roster(F.col("player")))
+    rows = table_entries(landed.log_tables, TABLE_TYPES).withColumnRenamed("name", "player")
+    rows = _with_context(rows, ctx, ["roster", "actor_list", "start_time", "kept_fights"]).filter(in_roster(F.col("player")))
+    return rows.select(
+        *VERSION_KEY, "scope_id", "data_type", "start_time", "pos", "player",
+        F.coalesce("type", first_class(F.col("player")), F.lit("Unknown")).alias("player_class"),
+        F.coalesce("total", F.lit(0.0)).alias("total"), (F.coalesce("active_ms", F.lit(0.0)) / 1000.0).alias("active_time_s"),
+        "casts", "death_time", "death_ability",
+        F.when(F.col("death_time").isNotNull(), assigned_fight(F.col("death_time"))).alias("fight"))
 
 
-def _class(e) -> F.Column:
-    return F.coalesce(V.nonempty(V.get(e, "$.type", "string")), first_class(F.col("player")), F.lit("Unknown"))
+def _per_second() -> F.Column:
+    return F.when(F.col("active_time_s") > 0, F.col("total") / F.col("active_time_s")).otherwise(F.lit(0.0))
 
 
-def damage(landed: Landed, ctx: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+def damage(entries: DataFrame) -> DataFrame:
     """DamageDone rows of roster players with active time and per-row rate."""
-    e = F.col("e")
-    rows = _named_entries(landed, ctx, "DamageDone", entries)
-    total = V.lenient_double(e, "$.total")
-    active_s = V.lenient_double(e, "$.activeTime") / 1000.0
-    return rows.select(
-        *VERSION_KEY, "scope_id", "start_time", "pos", "player", _class(e).alias("player_class"),
-        total.alias("total"), active_s.alias("active_time_s"),
-        F.when(active_s > 0, total / active_s).otherwise(F.lit(0.0)).alias("dps"),
-    )
+    return entries.filter("data_type = 'DamageDone'").select(
+        *VERSION_KEY, "scope_id", "start_time", "pos", "player", "player_class", "total", "active_time_s",
+        _per_second().alias("dps"))
 
 
-def healing(landed: Landed, ctx: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+def healing(entries: DataFrame) -> DataFrame:
     """Healing rows of roster players with per-row healing rate."""
-    e = F.col("e")
-    rows = _named_entries(landed, ctx, "Healing", entries)
-    total = V.lenient_double(e, "$.total")
-    active_s = V.lenient_double(e, "$.activeTime") / 1000.0
-    return rows.select(
-        *VERSION_KEY, "scope_id", "start_time", "pos", "player", _class(e).alias("player_class"),
-        total.alias("total"),
-        F.when(active_s > 0, total / active_s).otherwise(F.lit(0.0)).alias("hps"),
-    )
+    return entries.filter("data_type = 'Healing'").select(
+        *VERSION_KEY, "scope_id", "start_time", "pos", "player", "player_class", "total", _per_second().alias("hps"))
 
 
-def casts(landed: Landed, ctx: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+def casts(entries: DataFrame) -> DataFrame:
     """Cast counts: one row per nested ability, or one flat row per entry."""
-    e = F.col("e")
-    rows = _named_entries(landed, ctx, "Casts", entries)
-    nested = V.array(e, "$.abilities")
-
-    def ability_id(x):
-        return F.coalesce(F.nullif(V.get(x, "$.guid", "bigint"), F.lit(0)), V.get(x, "$.id", "bigint"))
-
-    as_rows = F.when(
-        F.coalesce(F.size(nested), F.lit(0)) > 0,
-        F.transform(nested, lambda a: F.struct(
-            ability_id(a).alias("ability_id"),
-            F.coalesce(V.get(a, "$.name", "string"), F.lit("?")).alias("ability_name"),
-            V.lenient_double(a, "$.total").alias("hits"),
-        )),
-    ).otherwise(F.array(F.struct(
-        ability_id(e).alias("ability_id"),
-        F.coalesce(V.nonempty(V.get(e, "$.abilityName", "string")), F.col("player")).alias("ability_name"),
-        V.lenient_double(e, "$.total").alias("hits"),
-    )))
-    return rows.select(*VERSION_KEY, "scope_id", "pos", "player", F.inline(as_rows))
-
-
-# ---------------------------------------------------------------------------
-# Deaths
-# ---------------------------------------------------------------------------
-
-def _death_ts(e) -> F.Column:
-    first_present = F.coalesce(V.field(e, "$.deathTime"), V.field(e, "$.timestamp"), V.field(e, "$.startTime"))
-    return F.coalesce(V.get(first_present, "$", "double"), F.lit(0.0))
+    return entries.filter("data_type = 'Casts'").select(*VERSION_KEY, "scope_id", "pos", "player", F.inline("casts"))
 
 
-def _death_ability(e) -> F.Column:
-    ab = V.field(e, "$.ability")
-    kb = V.field(e, "$.killingBlow")
-    chosen = F.when(V.is_truthy(ab), ab).when(V.is_truthy(kb), kb)
-    return F.when(V.is_object(chosen), F.coalesce(V.get(chosen, "$.name", "string"), F.lit("Unknown"))).otherwise(
-        F.lit("Unknown")
-    )
-
-
-def death_entries(landed: Landed, ctx: DataFrame, entries: DataFrame | None = None) -> DataFrame:
-    """Roster deaths of each loaded report's scope-0 Deaths payload, assigned to a fight."""
-    e = F.col("e")
-    rows = _named_entries(landed, ctx, "Deaths", entries).filter(F.col("scope_id") == 0)
-    rows = rows.withColumn("ts", _death_ts(e)).withColumn("fight", assigned_fight(F.col("ts")))
-    return rows.filter(F.col("fight").isNotNull()).select(
-        *VERSION_KEY, "pos", "player", "ts",
+def deaths(entries: DataFrame) -> DataFrame:
+    """Whole-report deaths within a kept fight, numbered 1..n per pull by time, ties in payload order."""
+    w = Window.partitionBy(*VERSION_KEY, "fight_id").orderBy("death_time_s", "pos")
+    rows = entries.filter("data_type = 'Deaths' and scope_id = 0 and fight is not null").select(
+        *VERSION_KEY, "pos", "player", F.col("death_time").alias("ts"),
         F.col("fight.fight_id").alias("fight_id"),
         F.col("fight.encounter_id").alias("encounter_id"),
-        F.greatest(F.lit(0.0), (F.col("ts") - F.col("fight.start_ms")) / 1000.0).alias("death_time_s"),
-        _death_ability(e).alias("ability"),
-    )
-
-
-def deaths(landed: Landed, ctx: DataFrame, entries: DataFrame | None = None) -> DataFrame:
-    """Deaths numbered 1..n per pull by time, ties in payload order."""
-    w = Window.partitionBy(*VERSION_KEY, "fight_id").orderBy("death_time_s", "pos")
-    return death_entries(landed, ctx, entries).withColumn("death_order", F.row_number().over(w).cast("bigint"))
+        F.greatest(F.lit(0.0), (F.col("death_time") - F.col("fight.start_ms")) / 1000.0).alias("death_time_s"),
+        F.col("death_ability").alias("ability"))
+    return rows.withColumn("death_order", F.row_number().over(w).cast("bigint"))
 
 
 # ---------------------------------------------------------------------------
 # Events
 # ---------------------------------------------------------------------------
 
-def resolved_events(landed: Landed, ctx: DataFrame, data_type: str | None = None,
-                    ability_id: int | None = None) -> DataFrame:
-    """Events of loaded versions with the actor resolved and the fight assigned.
-
-    Casts resolve ``sourceID``, DamageTaken ``targetID``. Unknown actors and
-    events outside every kept fight are kept with NULL so callers choose.
-    """
-    ev = event_pages_scan(landed.event_pages, data_type, ability_id)
-    ev = _with_context(ev, ctx, ["roster", "actor_list", "kept_fights"])
-    actor = F.when(F.col("data_type") == "DamageTaken", F.col("target_id")).otherwise(F.col("source_id"))
-    return ev.select(
-        *VERSION_KEY, "scope_id", "data_type", "ability_id", "page", "pos", "type", "ts",
-        "source_id", "target_id", "ability_game_id", "amount",
-        actor_name(actor).alias("player"),
-        assigned_fight(F.col("ts")).alias("fight"),
-        "roster",
-    )
+def _tracked(opts: Options) -> F.Column:
+    return ((F.col("data_type") == "DamageTaken") & (F.col("scope_id") == opts.tracked_encounter_id)
+            & (F.col("ability_id") == opts.tracked_ability_id) & F.lit(bool(opts.tracked_ability_id)))
 
 
 def useful_events(landed: Landed, ctx: DataFrame, opts: Options) -> DataFrame:
-    """The events the facts use: completed casts and tracked-ability hits, resolved."""
-    ev = resolved_events(landed, ctx)
-    casts_ = (F.col("data_type") == "Casts") & (F.col("type") == "cast")
-    hits = (
-        (F.col("data_type") == "DamageTaken") & (F.col("scope_id") == opts.tracked_encounter_id)
-        & (F.col("ability_id") == opts.tracked_ability_id) & F.lit(bool(opts.tracked_ability_id))
-    )
-    return ev.filter(casts_ | hits)
+    """The events the facts use, with player and fight: completed casts and tracked-ability hits.
+
+    Casts resolve ``sourceID``, DamageTaken ``targetID``. Events of unknown actors or of players outside the
+    roster, and events outside every kept fight, drop out.
+    """
+    done = (F.col("data_type") == "Casts") & (F.col("type") == "cast")
+    ev = event_pages_scan(landed.event_pages).filter(done | _tracked(opts))
+    ev = _with_context(ev, ctx.withColumn("names", names_by_id(F.col("actor_list"))), ["roster", "names", "kept_fights"])
+    actor = F.when(F.col("data_type") == "DamageTaken", F.col("target_id")).otherwise(F.col("source_id"))
+    ev = ev.withColumn("player", actor_name(actor)).filter(in_roster(F.col("player")))
+    return ev.withColumn("fight", assigned_fight(F.col("ts"))).filter("fight is not null").select(
+        *VERSION_KEY, "scope_id", "data_type", "ability_id", "player", "ts", "fight", "amount")
 
 
-def damage_taken(landed: Landed, ctx: DataFrame, opts: Options, events: DataFrame | None = None) -> DataFrame:
+def damage_taken(events: DataFrame, opts: Options) -> DataFrame:
     """Hits of the tracked ability on the tracked boss, per player and pull."""
-    ev = useful_events(landed, ctx, opts) if events is None else events
-    ev = ev.filter(
-        (F.col("data_type") == "DamageTaken") & (F.col("scope_id") == opts.tracked_encounter_id)
-        & (F.col("ability_id") == opts.tracked_ability_id) & F.lit(bool(opts.tracked_ability_id))
-    )
-    ev = ev.filter(F.col("fight").isNotNull() & F.col("player").isNotNull() & in_roster(F.col("player")))
-    return ev.select(
+    return events.filter(_tracked(opts)).select(
         *VERSION_KEY,
         F.col("fight.fight_id").alias("fight_id"),
         F.col("fight.encounter_id").alias("encounter_id"),
@@ -284,19 +211,20 @@ def consumable_ability_ids(landed: Landed, ctx: DataFrame) -> DataFrame:
     )
 
 
-def consumable_counts(landed: Landed, ctx: DataFrame, ids: DataFrame | None = None,
-                      events: DataFrame | None = None) -> DataFrame:
-    """Completed consumable uses per report, scope, player and ability from cast events.
+def consumable_uses(events: DataFrame, ids: DataFrame) -> DataFrame:
+    """Completed consumable uses, one row per event with its fight and time.
 
-    The events of a boss scope count only within pulls of that boss.
+    ``ids`` has the consumable abilities of each report. The events of a boss scope count only within pulls of
+    that boss.
     """
-    ids = consumable_ability_ids(landed, ctx) if ids is None else ids
-    ev = resolved_events(landed, ctx, "Casts") if events is None else events.filter(F.col("data_type") == "Casts")
-    ev = ev.filter((F.col("type") == "cast") & F.col("fight").isNotNull() & F.col("player").isNotNull())
-    ev = ev.filter(in_roster(F.col("player")))
-    ev = ev.filter((F.col("scope_id") == 0) | (F.col("fight.encounter_id") == F.col("scope_id")))
-    ev = ev.join(ids, VERSION_KEY + ["ability_id"], "inner")
-    return ev.groupBy(*VERSION_KEY, "scope_id", "player", "ability_id", "ability_name").agg(
+    ev = events.filter((F.col("data_type") == "Casts")
+                       & ((F.col("scope_id") == 0) | (F.col("fight.encounter_id") == F.col("scope_id"))))
+    return ev.join(ids, VERSION_KEY + ["ability_id"], "inner")
+
+
+def consumable_counts(uses: DataFrame) -> DataFrame:
+    """Consumable uses per report, scope, player and ability."""
+    return uses.groupBy(*VERSION_KEY, "scope_id", "player", "ability_id", "ability_name").agg(
         F.count("*").cast("double").alias("hits")
     )
 

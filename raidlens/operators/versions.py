@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from raidlens.functions import variant as V
 from raidlens.options import MS_PER_DAY, Options
-from raidlens.sources.landed import Landed, detail_versions, distinct_lines, listing_entries
+from raidlens.sources.landed import Landed, detail_versions, listing_entries
 
 VERSION_KEY = ["guild_id", "report_code", "fetched_at"]
 
@@ -165,10 +165,15 @@ def loaded_contexts(landed: Landed, opts: Options, versions: DataFrame | None =
 # Lookups against a context row
 # ---------------------------------------------------------------------------
 
+def names_by_id(actors: Column) -> Column:
+    """Map from a report's actor ids to names; the later actor wins a repeated id."""
+    ids = F.array_distinct(F.filter(F.transform(actors, lambda a: a["id"]), lambda i: i.isNotNull()))
+    return F.map_from_arrays(ids, F.transform(ids, lambda i: F.element_at(F.filter(actors, lambda a: a["id"] == i), -1)["name"]))
+
+
 def actor_name(actor_id: Column) -> Column:
-    """Name of a report-local actor id; the later actor wins a repeated id."""
-    hits = F.filter(F.col("actor_list"), lambda a: a["id"] == actor_id)
-    return F.try_element_at(hits, F.lit(-1))["name"]
+    """Name of a report-local actor id, from the map ``names``."""
+    return F.try_element_at("names", actor_id)
 
 
 def first_class(name: Column) -> Column:

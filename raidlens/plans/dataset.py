@@ -19,7 +19,7 @@ from raidlens.operators import roster as R
 from raidlens.operators import selection as S
 from raidlens.operators.versions import VERSION_KEY, loaded_contexts, loaded_versions
 from raidlens.options import Options
-from raidlens.plans.materialize import write_read
+from raidlens.plans.materialize import side_by_side, write_read
 from raidlens.session import fresh_dir
 from raidlens.sources.landed import Landed
 
@@ -33,7 +33,7 @@ FACT_TABLES = ("fights", "damage", "healing", "casts", "deaths", "damage_taken",
 class Normalized:
     """Normalized tables of every loaded report, for every scope.
 
-    Tables read back from a store have no ``ctx`` and no ``consumables`` of their own.
+    Tables read back from a store have no ``ctx``, ``consumables`` and ``uses`` of their own.
     """
 
     ctx: DataFrame | None
@@ -47,43 +47,42 @@ class Normalized:
     role_rows: DataFrame
     players: DataFrame
     consumables: DataFrame | None
+    uses: DataFrame | None = None
 
     @classmethod
-    def build(cls, landed: Landed, opts: Options, persist: bool = False,
-              versions: DataFrame | None = None) -> "Normalized":
-        """Normalize every loaded version, or those given; shared inputs are persisted when asked.
+    def build(cls, landed: Landed, opts: Options, versions: DataFrame | None = None) -> "Normalized":
+        """Normalize every loaded version, or those given.
 
-        The loaded versions are written first, and lines of other versions
-        are dropped before any payload is parsed.
+        The loaded versions are written first, and lines of other versions are dropped before any payload
+        is parsed. Contexts, table entries and events are then parsed once and written; every fact table
+        is read off these.
         """
-        def keep(df: DataFrame) -> DataFrame:
-            return df.persist() if persist else df
-
+        spark = landed.log_detail.sparkSession
+        root = fresh_dir(spark, "parsed")
         if versions is None:
-            versions = write_read(loaded_versions(landed, opts),
-                                  fresh_dir(landed.log_detail.sparkSession, "versions"))
+            versions = write_read(loaded_versions(landed, opts), f"{root}/versions")
         landed = landed.of_reports(versions.select(*VERSION_KEY))
-        ctx = keep(loaded_contexts(landed, opts, versions))
-        entries = keep(FX.entries_with_context(landed, ctx))
-        events = keep(FX.useful_events(landed, ctx, opts))
-        fights = keep(FX.fights(ctx, opts))
-        reports = keep(FX.scope_reports(ctx, fights))
-        counts = FX.consumable_counts(landed, ctx, events=events)
+        ctx = write_read(loaded_contexts(landed, opts, versions), f"{root}/contexts")
+        parsed = {"entries": FX.report_entries(landed, ctx), "events": FX.useful_events(landed, ctx, opts)}
+        entries, events = side_by_side(lambda name: write_read(parsed[name], f"{root}/{name}", "data_type"), parsed)
+        fights = FX.fights(ctx, opts)
+        uses = FX.consumable_uses(events, FX.consumable_ability_ids(landed, ctx))
         if not opts.track_consumables:
-            counts = counts.limit(0)
-        counts = keep(counts)
+            uses = uses.limit(0)
+        counts = FX.consumable_counts(uses)
         return cls(
             ctx=ctx,
-            reports=reports,
-            fights=keep(FX.with_scopes(fights)),
-            damage=keep(FX.damage(landed, ctx, entries)),
-            healing=keep(FX.healing(landed, ctx, entries)),
-            casts=keep(FX.casts_with_consumables(FX.casts(landed, ctx, entries), counts)),
-            deaths=keep(FX.with_scopes(FX.deaths(landed, ctx, entries))),
-            damage_taken=keep(FX.with_scopes(FX.damage_taken(landed, ctx, opts, events))),
-            role_rows=keep(FX.role_rows(landed, ctx)),
-            players=keep(FX.report_players(ctx)),
+            reports=write_read(FX.scope_reports(ctx, fights), f"{root}/reports"),
+            fights=FX.with_scopes(fights),
+            damage=FX.damage(entries),
+            healing=FX.healing(entries),
+            casts=FX.casts_with_consumables(FX.casts(entries), counts),
+            deaths=FX.with_scopes(FX.deaths(entries)),
+            damage_taken=FX.with_scopes(FX.damage_taken(events, opts)),
+            role_rows=FX.role_rows(landed, ctx),
+            players=FX.report_players(ctx),
             consumables=counts,
+            uses=uses.filter("scope_id = 0").select(*VERSION_KEY, F.col("fight.fight_id").alias("fight_id"), "player", "ts"),
         )
 
 
@@ -117,7 +116,7 @@ def _scope_filter(df: DataFrame, scope: str | int) -> DataFrame:
 
 
 def assemble(landed: Landed | None, opts: Options, scope: str | int = 0,
-             norm: Normalized | None = None, attendance: bool = True, persist: bool = False) -> Dataset:
+             norm: Normalized | None = None, attendance: bool = True) -> Dataset:
     """The dataset of every guild for the window in ``opts``.
 
     ``scope`` is 0 (whole reports), a boss encounter id, ``"bosses"`` (every
@@ -125,17 +124,13 @@ def assemble(landed: Landed | None, opts: Options, scope: str | int = 0,
     always resolved from whole reports. Without ``landed``, the window ends
     at the newest fetch of the reports in ``norm``.
     """
-    norm = norm or Normalized.build(landed, opts, persist)
-
-    def keep(df: DataFrame) -> DataFrame:
-        return df.persist() if persist else df
-
+    norm = norm or Normalized.build(landed, opts)
     as_of = S.as_of_column(opts, norm.reports if landed is None else landed.log_listing)
     reports = _scope_filter(norm.reports, scope)
     whole = norm.reports.filter(F.col("scope_id") == 0)
     in_window = S.timeframe_filter(reports, opts, as_of, whole_reports=whole)
     clustered = S.overlap_clusters(in_window, GS + ["zone"])
-    canonical = keep(S.canonical_reports(clustered, GS + ["zone"], opts.dedupe_overlapping_logs))
+    canonical = S.canonical_reports(clustered, GS + ["zone"], opts.dedupe_overlapping_logs)
     keys = canonical.select(*REPORT_SCOPE_KEY)
 
     def of_canonical(df: DataFrame) -> DataFrame:
@@ -151,16 +146,15 @@ def assemble(landed: Landed | None, opts: Options, scope: str | int = 0,
         core = canonical.select(*GS, F.lit(None).cast("string").alias("player"),
                                 F.lit(0).cast("bigint").alias("nights_present"),
                                 F.lit(0).cast("bigint").alias("nights")).limit(0)
-    core = keep(core)
-    roles = keep(R.primary_role(of_canonical(norm.role_rows)))
-    players = keep(R.player_dimension(of_canonical_reports(norm.players), roles))
+    roles = R.primary_role(of_canonical(norm.role_rows))
+    players = R.player_dimension(of_canonical_reports(norm.players), roles)
 
     # Whether a guild has core players arrives with the report key, so no fact joins on the guild alone.
     with_core = keys.join(R.has_core(core), GS, "left")
 
     def core_only(df: DataFrame) -> DataFrame:
         rows = df.join(with_core, REPORT_SCOPE_KEY).select(*df.columns, "_has_core")
-        return keep(R.core_roster_filter(rows, core))
+        return R.core_roster_filter(rows, core)
 
     scopes = canonical.select(*GS).distinct()
     if scope in (0, "all"):
@@ -169,16 +163,16 @@ def assemble(landed: Landed | None, opts: Options, scope: str | int = 0,
             scopes.filter(F.col("scope_id") != 0) if scope == "all" else scopes.limit(0)
         )
     return Dataset(
-        scopes=keep(scopes),
+        scopes=scopes,
         window_reports=in_window,
         reports=canonical,
-        fights=keep(of_canonical(norm.fights)),
+        fights=of_canonical(norm.fights),
         damage=core_only(norm.damage),
         healing=core_only(norm.healing),
         casts=core_only(norm.casts),
         deaths=core_only(norm.deaths),
         damage_taken=core_only(norm.damage_taken),
-        players=keep(R.core_roster_filter(players, core)),
+        players=R.core_roster_filter(players, core),
         core=core,
         roles=roles,
     )

@@ -9,25 +9,37 @@ executor only costs the stage that reads them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import fields, replace
+from typing import Callable, Iterable, TypeVar
 
 from pyspark.sql import DataFrame
 
+T = TypeVar("T")
 
-def write_read(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return a frame reading it back."""
-    df.write.mode("overwrite").parquet(path)
+
+#: Small tables written at the same time, so that the last tasks of one don't hold up the next.
+SIDE_BY_SIDE = 4
+
+
+def write_read(df: DataFrame, path: str, *by: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path``, in a folder per value of ``by``, and return a frame reading it back."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_fields(obj, root: str, skip: tuple[str, ...] = ()):
     """A copy of a dataclass of frames with every frame written under ``root``."""
-    changes = {}
-    for f in fields(obj):
-        v = getattr(obj, f.name)
-        if isinstance(v, DataFrame) and f.name not in skip:
-            changes[f.name] = write_read(v, f"{root}/{f.name}")
-    return replace(obj, **changes)
+    frames = {f.name: getattr(obj, f.name) for f in fields(obj) if f.name not in skip}
+    frames = {name: df for name, df in frames.items() if isinstance(df, DataFrame)}
+    read = side_by_side(lambda name: write_read(frames[name], f"{root}/{name}"), frames)
+    return replace(obj, **dict(zip(frames, read)))
+
+
+def side_by_side(job: Callable[[str], T], names: Iterable[str]) -> list[T]:
+    """Run ``job`` for each name, several at a time; the first failure is raised once those begun have ended."""
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        return list(pool.map(job, names))
 
 
 def prepared_dataset(landed, opts, scope, work_dir: str, attendance: bool = True):
@@ -37,6 +49,6 @@ def prepared_dataset(landed, opts, scope, work_dir: str, attendance: bool = True
     """
     from raidlens.plans.dataset import Normalized, assemble
 
-    norm = materialize_fields(Normalized.build(landed, opts, persist=False), f"{work_dir}/normalized")
+    norm = materialize_fields(Normalized.build(landed, opts), f"{work_dir}/normalized", skip=("ctx",))
     ds = assemble(landed, opts, scope, norm, attendance=attendance, persist=False)
     return norm, materialize_fields(ds, f"{work_dir}/dataset")

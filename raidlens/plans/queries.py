@@ -21,7 +21,7 @@ from raidlens.operators import facts as FX
 from raidlens.operators import roster as R
 from raidlens.operators import selection as S
 from raidlens.operators.versions import (
-    VERSION_KEY, actor_name, assigned_fight, contexts, in_roster, load_filters, loaded_versions,
+    VERSION_KEY, actor_name, assigned_fight, contexts, in_roster, names_by_id,
     tier_autodetect, zone_kept,
 )
 from raidlens.options import DIFFICULTY_LABELS, Options
@@ -70,8 +70,8 @@ def _files(spark: SparkSession, folder: str) -> tuple[str, ...]:
 def _norm(spark: SparkSession, folder: str, opts: Options) -> tuple[Landed, Normalized]:
     def build():
         landed = landed_tables(spark, folder)
-        norm = Normalized.build(landed, opts, persist=False)
-        return landed, materialize_fields(norm, fresh_dir(spark, "normalized"))
+        norm = Normalized.build(landed, opts)
+        return landed, materialize_fields(norm, fresh_dir(spark, "normalized"), skip=("ctx", "reports"))
 
     # The window applies to the dataset only, so all windows share these tables.
     return _memo(("norm", _session_key(spark), _files(spark, folder), opts.with_(days=0, as_of_ms=None)), build)
@@ -81,7 +81,7 @@ def _dataset(spark: SparkSession, folder: str, opts: Options, scope="all",
              attendance: bool = True) -> tuple[Landed, Dataset]:
     def build():
         landed, norm = _norm(spark, folder, opts)
-        ds = assemble(landed, opts, scope, norm, attendance=attendance, persist=False)
+        ds = assemble(landed, opts, scope, norm, attendance=attendance)
         return landed, materialize_fields(ds, fresh_dir(spark, "dataset"))
 
     return _memo(("dataset", _session_key(spark), _files(spark, folder), opts, scope, attendance), build)
@@ -253,15 +253,15 @@ def normalize_healing(spark, folder, opts: Options = DEFAULT):
 
 
 def normalize_casts(spark, folder, opts: Options = DEFAULT):
-    landed = landed_tables(spark, folder)
-    ctx = L_ctx(landed, opts)
-    return FX.casts(landed, ctx).select("guild_id", "report_code", "scope_id", "player", "ability_id",
-                                        "ability_name", "hits")
+    landed, norm = _norm(spark, folder, opts)
+    return norm.casts.filter("not from_events").select("guild_id", "report_code", "scope_id", "player", "ability_id",
+                                                       "ability_name", "hits")
 
 
-def L_ctx(landed: Landed, opts: Options) -> DataFrame:
-    from raidlens.operators.versions import loaded_contexts
-    return loaded_contexts(landed, opts)
+def _loaded(spark, folder, opts: Options) -> tuple[Landed, DataFrame]:
+    """The lines of the loaded versions only, and the versions' contexts."""
+    landed, norm = _norm(spark, folder, opts)
+    return landed.of_reports(norm.ctx.select(*VERSION_KEY)), norm.ctx
 
 
 def _whole_report(spark, folder, opts: Options, table: str) -> DataFrame:
@@ -291,8 +291,7 @@ def normalize_damage_taken(spark, folder, opts: Options = DEFAULT):
 
 def roster_filter(spark, folder, opts: Options = DEFAULT):
     """Named aggregate-table entries of roster players, all data types and scopes."""
-    landed = landed_tables(spark, folder)
-    ctx = L_ctx(landed, opts)
+    landed, ctx = _loaded(spark, folder, opts)
     rows = L.table_entries_scan(landed.log_tables).join(ctx.select(*VERSION_KEY, "roster"), VERSION_KEY)
     return rows.filter(in_roster(F.col("name"))).select("guild_id", "report_code", "scope_id", "data_type",
                                                         F.col("pos").cast("int"), "name")
@@ -300,8 +299,8 @@ def roster_filter(spark, folder, opts: Options = DEFAULT):
 
 def actor_resolution(spark, folder, opts: Options = DEFAULT):
     """Events of loaded versions with the actor id resolved to a name."""
-    landed = landed_tables(spark, folder)
-    ctx = L_ctx(landed, opts).select(*VERSION_KEY, "actor_list")
+    landed, ctx = _loaded(spark, folder, opts)
+    ctx = ctx.select(*VERSION_KEY, names_by_id(F.col("actor_list")).alias("names"))
     ev = L.event_pages_scan(landed.event_pages).join(ctx, VERSION_KEY)
     actor = F.when(F.col("data_type") == "DamageTaken", F.col("target_id")).otherwise(F.col("source_id"))
     ev = ev.withColumn("player", actor_name(actor)).filter(F.col("player").isNotNull())
@@ -311,25 +310,23 @@ def actor_resolution(spark, folder, opts: Options = DEFAULT):
 
 def event_fight_assignment(spark, folder, opts: Options = DEFAULT):
     """Events and deaths assigned to the first listed kept fight holding their time."""
-    landed = landed_tables(spark, folder)
-    ctx = L_ctx(landed, opts).select(*VERSION_KEY, "kept_fights")
+    landed, ctx = _loaded(spark, folder, opts)
+    ctx = ctx.select(*VERSION_KEY, "kept_fights")
     ev = L.event_pages_scan(landed.event_pages).join(ctx, VERSION_KEY).select(
         "guild_id", "report_code", F.lit("event").alias("source"), "scope_id", "page",
         F.col("pos").cast("int").alias("pos"), "ability_id", assigned_fight(F.col("ts")).alias("fight"))
-    e = F.col("e")
     deaths = L.table_entries(landed.log_tables, ["Deaths"]).filter(F.col("scope_id") == 0).join(ctx, VERSION_KEY)
     deaths = deaths.select(
         "guild_id", "report_code", F.lit("death").alias("source"), "scope_id",
         F.lit(None).cast("bigint").alias("page"), F.col("pos").cast("int").alias("pos"),
-        F.lit(None).cast("bigint").alias("ability_id"), assigned_fight(FX._death_ts(e)).alias("fight"))
+        F.lit(None).cast("bigint").alias("ability_id"), assigned_fight(F.col("death_time")).alias("fight"))
     both = ev.unionByName(deaths).filter(F.col("fight").isNotNull())
     return both.select("guild_id", "report_code", "source", "scope_id", "page", "pos", "ability_id",
                        F.col("fight.fight_id").alias("fight_id"))
 
 
 def consumable_ability_ids(spark, folder, opts: Options = DEFAULT):
-    landed = landed_tables(spark, folder)
-    ids = FX.consumable_ability_ids(landed, L_ctx(landed, opts))
+    ids = FX.consumable_ability_ids(*_loaded(spark, folder, opts))
     return ids.select("guild_id", "report_code", "ability_id", "ability_name")
 
 
@@ -346,11 +343,10 @@ def casts_with_consumables(spark, folder, opts: Options = DEFAULT):
 
 def classify_casts(spark, folder, opts: Options = DEFAULT):
     """Kind of every distinct cast and ability-map name."""
-    landed = landed_tables(spark, folder)
-    ctx = L_ctx(landed, opts)
+    landed, norm = _norm(spark, folder, opts)
     a = F.col("a")
-    names = FX.casts(landed, ctx).select("ability_name").unionByName(
-        ctx.select(F.explode("abilities").alias("a")).select(V.get(a, "$.name", "string").alias("ability_name"))
+    names = norm.casts.filter("not from_events").select("ability_name").unionByName(
+        norm.ctx.select(F.explode("abilities").alias("a")).select(V.get(a, "$.name", "string").alias("ability_name"))
     ).filter(F.col("ability_name").isNotNull()).distinct()
     return with_kind(names, "ability_name", landed.ability_patterns).select("ability_name", "kind")
 

@@ -3,9 +3,9 @@
 Each landed table holds one row per JSON line that arrived from the provider,
 with the request context beside the payload text. Lines can be repeated
 verbatim; every scan here counts identical lines once (``landed_at`` aside, as
-a repeat may arrive later). Payloads are parsed once into VARIANT and read with
-explicit paths and types, so shape variants and dirty values never fail a job:
-an unusable payload simply yields no rows.
+a repeat may arrive later). A scan parses each payload once into VARIANT and reads
+it with explicit paths and types, so shape variants and dirty values never fail a
+job: an unusable payload simply yields no rows.
 """
 
 from __future__ import annotations
@@ -26,6 +26,17 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return df.dropDuplicates([c for c in df.columns if c != "landed_at"])
 
 
+def elements(lines: DataFrame, keys: list[str], found: Column) -> DataFrame:
+    """One row per element of the array ``found`` of structs in each line, with its place ``pos``.
+
+    Payloads are read where they lie. Verbatim repeats are then told by a fingerprint of the payload, so
+    only the typed elements are sent between machines, never payload texts.
+    """
+    parsed = lines.select(*keys, F.xxhash64("payload").alias("line"), found.alias("found"))
+    once = parsed.dropDuplicates([*keys, "line"])
+    return once.select(*keys, F.posexplode("found").alias("pos", "x")).select(*keys, "pos", "x.*")
+
+
 @dataclass(frozen=True)
 class Landed:
     """The landed tables of one folder, each as a lazy DataFrame."""
@@ -68,26 +79,16 @@ class Landed:
 
 def report_listing_scan(listing_lines: DataFrame) -> DataFrame:
     """One row per listed report per fetch: code, title, interval and zone."""
-    v = V.parse("payload")
-    rows = distinct_lines(listing_lines).select(
-        "guild_id",
-        "fetched_at",
-        "page",
-        F.posexplode(V.array(v, "$.reportData.reports.data")).alias("list_pos", "e"),
-    )
-    e = F.col("e")
-    return rows.select(
-        "guild_id",
-        "fetched_at",
-        "page",
-        "list_pos",
+    reports = F.transform(V.array(V.parse("payload"), "$.reportData.reports.data"), lambda e: F.struct(
         V.get(e, "$.code", "string").alias("code"),
         V.get(e, "$.title", "string").alias("title"),
         V.get(e, "$.startTime", "bigint").alias("start_time"),
         V.get(e, "$.endTime", "bigint").alias("end_time"),
         V.get(e, "$.zone.id", "bigint").alias("zone_id"),
         V.get(e, "$.zone.name", "string").alias("zone_name"),
-    ).filter(F.col("code").isNotNull())
+    ))
+    rows = elements(listing_lines, ["guild_id", "fetched_at", "page"], reports)
+    return rows.withColumnRenamed("pos", "list_pos").filter(F.col("code").isNotNull())
 
 
 def listing_entries(listing_lines: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def listing_entries(listing_lines: DataFrame) -> DataFrame:
 def newest_listing(listing_lines: DataFrame) -> DataFrame:
     """Each guild's newest listing fetch (greatest ``fetched_at``), one row per code."""
     entries = listing_entries(listing_lines)
-    newest = distinct_lines(listing_lines).groupBy("guild_id").agg(F.max("fetched_at").alias("fetched_at"))
+    newest = listing_lines.groupBy("guild_id").agg(F.max("fetched_at").alias("fetched_at"))
     return entries.join(newest, ["guild_id", "fetched_at"], "left_semi")
 
 
@@ -117,7 +118,7 @@ def detail_versions(detail_lines: DataFrame) -> DataFrame:
     Should a fetch hold two different lines for a report, a parsable one is
     preferred, then the longer text, so the choice is deterministic.
     """
-    d = distinct_lines(detail_lines).withColumn("v", V.parse("payload"))
+    d = detail_lines.withColumn("v", V.parse("payload"))
     best = d.groupBy("guild_id", "report_code", "fetched_at").agg(
         F.max_by(F.col("v"), F.struct(F.col("v").isNotNull(), F.length("payload"), "payload")).alias("v")
     )
@@ -135,55 +136,6 @@ def detail_versions(detail_lines: DataFrame) -> DataFrame:
     )
 
 
-def detail_fights(versions: DataFrame) -> DataFrame:
-    """Every fight of every detail version, in listed order (``fight_pos``)."""
-    f = F.col("f")
-    return versions.select(
-        "guild_id", "report_code", "fetched_at",
-        F.posexplode("fights").alias("fight_pos", "f"),
-    ).select(
-        "guild_id", "report_code", "fetched_at", "fight_pos",
-        V.get(f, "$.id", "bigint").alias("fight_id"),
-        V.get(f, "$.name", "string").alias("name"),
-        V.get(f, "$.encounterID", "bigint").alias("encounter_id"),
-        V.get(f, "$.difficulty", "bigint").alias("difficulty"),
-        V.get(f, "$.kill", "boolean").alias("kill"),
-        V.get(f, "$.startTime", "bigint").alias("start_ms"),
-        V.get(f, "$.endTime", "bigint").alias("end_ms"),
-        V.get(f, "$.fightPercentage", "double").alias("fight_percentage"),
-        F.coalesce(V.get(f, "$.friendlyPlayers", "array<bigint>"),
-                   F.array().cast("array<bigint>")).alias("friendly_players"),
-    )
-
-
-def detail_actors(versions: DataFrame) -> DataFrame:
-    """Every player actor of every detail version, in listed order (``actor_pos``)."""
-    a = F.col("a")
-    return versions.select(
-        "guild_id", "report_code", "fetched_at",
-        F.posexplode("actors").alias("actor_pos", "a"),
-    ).select(
-        "guild_id", "report_code", "fetched_at", "actor_pos",
-        V.get(a, "$.id", "bigint").alias("actor_id"),
-        V.get(a, "$.name", "string").alias("name"),
-        V.get(a, "$.subType", "string").alias("sub_type"),
-        V.get(a, "$.server", "string").alias("server"),
-    )
-
-
-def detail_abilities(versions: DataFrame) -> DataFrame:
-    """Every ability of every detail version's ability map, in array order."""
-    a = F.col("a")
-    return versions.select(
-        "guild_id", "report_code", "fetched_at",
-        F.posexplode("abilities").alias("ability_pos", "a"),
-    ).select(
-        "guild_id", "report_code", "fetched_at", "ability_pos",
-        V.get(a, "$.gameID", "bigint").alias("game_id"),
-        V.get(a, "$.name", "string").alias("name"),
-    )
-
-
 def report_detail_scan(detail_lines: DataFrame, listing_lines: DataFrame) -> DataFrame:
     """Each detail's header with title and zone fallbacks and its element counts."""
     versions = detail_versions(detail_lines)
@@ -227,25 +179,62 @@ def entries_array(v: Column) -> Column:
     )
 
 
+def _death_time(e: Column) -> Column:
+    first_present = F.coalesce(V.field(e, "$.deathTime"), V.field(e, "$.timestamp"), V.field(e, "$.startTime"))
+    return F.coalesce(V.get(first_present, "$", "double"), F.lit(0.0))
+
+
+def _death_ability(e: Column) -> Column:
+    ab = V.field(e, "$.ability")
+    kb = V.field(e, "$.killingBlow")
+    chosen = F.when(V.is_truthy(ab), ab).when(V.is_truthy(kb), kb)
+    return F.when(V.is_object(chosen), F.coalesce(V.get(chosen, "$.name", "string"), F.lit("Unknown"))).otherwise(
+        F.lit("Unknown"))
+
+
+def _casts(e: Column) -> Column:
+    """Ability, name and count of each nested ability of a cast entry, or of the flat entry itself."""
+    def ability_id(x: Column) -> Column:
+        return F.coalesce(F.nullif(V.get(x, "$.guid", "bigint"), F.lit(0)), V.get(x, "$.id", "bigint"))
+
+    nested = V.array(e, "$.abilities")
+    return F.when(
+        F.coalesce(F.size(nested), F.lit(0)) > 0,
+        F.transform(nested, lambda a: F.struct(
+            ability_id(a).alias("ability_id"),
+            F.coalesce(V.get(a, "$.name", "string"), F.lit("?")).alias("ability_name"),
+            V.lenient_double(a, "$.total").alias("hits"),
+        )),
+    ).otherwise(F.array(F.struct(
+        ability_id(e).alias("ability_id"),
+        F.coalesce(V.nonempty(V.get(e, "$.abilityName", "string")), V.get(e, "$.name", "string")).alias("ability_name"),
+        V.lenient_double(e, "$.total").alias("hits"),
+    )))
+
+
 def table_entries(table_lines: DataFrame, data_types: list[str] | None = None) -> DataFrame:
-    """One row per entry of each aggregate table line, with the entry as VARIANT."""
-    lines = distinct_lines(table_lines)
-    if data_types is not None:
-        lines = lines.filter(F.col("data_type").isin(*data_types))
-    return lines.select(
-        "guild_id", "report_code", "scope_id", "data_type", "fetched_at",
-        F.posexplode(entries_array(V.parse("payload"))).alias("pos", "e"),
-    )
+    """One typed row per entry of each aggregate table line, whatever its data type.
+
+    ``casts`` is set for Casts only, ``death_time`` and ``death_ability`` for Deaths only.
+    """
+    lines = table_lines if data_types is None else table_lines.filter(F.col("data_type").isin(*data_types))
+    death = F.col("data_type") == "Deaths"
+    typed = F.transform(entries_array(V.parse("payload")), lambda e: F.struct(
+        V.get(e, "$.name", "string").alias("name"),
+        V.nonempty(V.get(e, "$.type", "string")).alias("type"),
+        V.get(e, "$.total", "double").alias("total"),
+        V.get(e, "$.activeTime", "double").alias("active_ms"),
+        F.when(F.col("data_type") == "Casts", _casts(e)).alias("casts"),
+        F.when(death, _death_time(e)).alias("death_time"),
+        F.when(death, _death_ability(e)).alias("death_ability"),
+    ))
+    return elements(lines, ["guild_id", "report_code", "scope_id", "data_type", "fetched_at"], typed)
 
 
 def table_entries_scan(table_lines: DataFrame) -> DataFrame:
     """Entries of DamageDone, Healing, Casts and Deaths payloads with name and total."""
-    e = F.col("e")
     return table_entries(table_lines, ["DamageDone", "Healing", "Casts", "Deaths"]).select(
-        "guild_id", "report_code", "scope_id", "data_type", "fetched_at", "pos",
-        V.get(e, "$.name", "string").alias("name"),
-        V.get(e, "$.total", "double").alias("total"),
-    )
+        "guild_id", "report_code", "scope_id", "data_type", "fetched_at", "pos", "name", "total")
 
 
 # ---------------------------------------------------------------------------
@@ -264,29 +253,20 @@ def role_entries(role_lines: DataFrame) -> DataFrame:
     v = V.parse("payload")
     d = F.coalesce(V.field(v, "$.data"), v)
     pd = F.coalesce(V.field(d, "$.playerDetails"), d)
-    def tag(role: str):
-        return lambda p: F.struct(F.lit(role).alias("role"), p.alias("p"))
-
-    buckets = [
-        F.transform(F.coalesce(V.array(pd, f"$.{key}"), F.array().cast("array<variant>")), tag(role))
-        for key, role in ROLE_BUCKETS
-    ]
-    rows = distinct_lines(role_lines).select(
-        "guild_id", "report_code", "scope_id", "fetched_at",
-        F.posexplode(F.flatten(F.array(*buckets))).alias("pos", "x"),
-    )
-    p = F.col("x.p")
-    specs = V.array(p, "$.specs")
-    count = F.when(
-        F.coalesce(F.size(specs), F.lit(0)) > 0,
-        F.aggregate(specs, F.lit(0.0), lambda acc, s: acc + V.lenient_double(s, "$.count")),
-    ).otherwise(F.lit(1.0))
-    return rows.select(
-        "guild_id", "report_code", "scope_id", "fetched_at", "pos",
-        V.get(p, "$.name", "string").alias("player"),
-        F.col("x.role").alias("role"),
-        count.alias("count"),
-    ).filter(V.nonempty(F.col("player")).isNotNull())
+
+    def of_role(role: str):
+        def typed(p: Column) -> Column:
+            specs = V.array(p, "$.specs")
+            counted = F.aggregate(specs, F.lit(0.0), lambda acc, s: acc + V.lenient_double(s, "$.count"))
+            return F.struct(
+                V.get(p, "$.name", "string").alias("player"), F.lit(role).alias("role"),
+                F.when(F.coalesce(F.size(specs), F.lit(0)) > 0, counted).otherwise(F.lit(1.0)).alias("count"))
+        return typed
+
+    buckets = [F.transform(F.coalesce(V.array(pd, f"$.{key}"), F.array().cast("array<variant>")), of_role(role))
+               for key, role in ROLE_BUCKETS]
+    rows = elements(role_lines, ["guild_id", "report_code", "scope_id", "fetched_at"], F.flatten(F.array(*buckets)))
+    return rows.filter(V.nonempty(F.col("player")).isNotNull())
 
 
 # ---------------------------------------------------------------------------
@@ -303,22 +283,17 @@ def event_pages_scan(event_lines: DataFrame, data_type: str | None = None,
     Restricted to one data type and optionally one ability; a null payload or
     null data is an empty page.
     """
-    lines = distinct_lines(event_lines)
+    lines = event_lines
     if data_type is not None:
         lines = lines.filter(F.col("data_type") == data_type)
     if ability_id is not None:
         lines = lines.filter(F.col("ability_id") == ability_id)
-    rows = lines.select(
-        *EVENT_CONTEXT, "hostility", "page",
-        F.posexplode(V.array(V.parse("payload"), "$.data")).alias("pos", "ev"),
-    )
-    ev = F.col("ev")
-    return rows.select(
-        *EVENT_CONTEXT, "page", "pos",
+    events = F.transform(V.array(V.parse("payload"), "$.data"), lambda ev: F.struct(
         V.get(ev, "$.type", "string").alias("type"),
         V.get(ev, "$.timestamp", "bigint").alias("ts"),
         V.get(ev, "$.sourceID", "bigint").alias("source_id"),
         V.get(ev, "$.targetID", "bigint").alias("target_id"),
         V.get(ev, "$.abilityGameID", "bigint").alias("ability_game_id"),
         V.get(ev, "$.amount", "double").alias("amount"),
-    )
+    ))
+    return elements(lines, [*EVENT_CONTEXT, "hostility", "page"], events).drop("hostility")

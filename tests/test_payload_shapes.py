@@ -2,9 +2,7 @@
 
 import json
 
-from pyspark.sql import functions as F
 
-from raidlens.operators import facts as FX
 from raidlens.sources import landed as L
 
 
@@ -47,11 +45,9 @@ def test_death_time_and_ability_fallbacks(spark):
         {"name": "D", "deathTime": "n/a"},
     ]
     lines = _table_lines(spark, [json.dumps({"data": {"entries": entries}})], "Deaths")
-    e = F.col("e")
-    rows = L.table_entries(lines).select(
-        F.col("pos"), FX._death_ts(e).alias("ts"), FX._death_ability(e).alias("ability")).orderBy("pos").collect()
-    assert [r["ts"] for r in rows] == [0.0, 7000.0, 9000.0, 0.0]
-    assert [r["ability"] for r in rows] == ["X", "Kick", "Unknown", "Unknown"]
+    rows = L.table_entries(lines).orderBy("pos").collect()
+    assert [r["death_time"] for r in rows] == [0.0, 7000.0, 9000.0, 0.0]
+    assert [r["death_ability"] for r in rows] == ["X", "Kick", "Unknown", "Unknown"]
 
 
 def test_role_buckets(spark):
