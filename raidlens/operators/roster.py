@@ -54,14 +54,14 @@ def core_roster_filter(df: DataFrame, core: DataFrame) -> DataFrame:
     return j.filter(F.col("_core").isNotNull() | F.col("_has_core").isNull()).drop("_core", "_has_core")
 
 
-def primary_role(role_rows: DataFrame) -> DataFrame:
-    """The role with the largest summed count per player; ties go tank, healer, dps."""
-    sums = role_rows.groupBy(*GS, "player", "role").agg(F.sum("count").alias("total"))
-    best = sums.groupBy(*GS, "player").agg(
+def primary_role(role_rows: DataFrame, group: list[str] = GS) -> DataFrame:
+    """The role with the largest summed count per player in each group; ties go tank, healer, dps."""
+    sums = role_rows.groupBy(*group, "player", "role").agg(F.sum("count").alias("total"))
+    best = sums.groupBy(*group, "player").agg(
         F.min_by(F.struct("role", "total"),
                  F.struct((-F.col("total")).alias("neg"), rank_of(F.col("role"), ROLE_RANK).alias("r"))).alias("b")
     )
-    return best.select(*GS, "player", F.col("b.role").alias("role"), F.col("b.total").alias("total"))
+    return best.select(*group, "player", F.col("b.role").alias("role"), F.col("b.total").alias("total"))
 
 
 def player_dimension(players: DataFrame, roles: DataFrame) -> DataFrame:

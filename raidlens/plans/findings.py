@@ -128,18 +128,16 @@ def write(findings: Findings, path: str, fmt: str = "parquet") -> None:
 
 def sql_check(check_id: str, name: str, order: int, category: str, sql: str, k: int = 10,
               descending: bool = True, severity: str = "info") -> Check:
-    """A user check written as SQL over the dataset's temp views.
+    """A user check written as SQL over the dataset's tables.
 
-    The SQL sees ``fights``, ``damage``, ``healing``, ``casts``, ``deaths``,
-    ``damage_taken``, ``players`` and ``reports`` and returns ``guild_id,
-    scope_id, subject, player_class, value``; the shared top-k ranks it.
+    The SQL names them in braces, as in ``SELECT ... FROM {deaths}``: fights, damage, healing, casts,
+    deaths, damage_taken, players and reports. It returns ``guild_id, scope_id, subject, player_class,
+    value``; the shared top-k ranks it. The session's own views stay as they are.
     """
 
     def run(ds: Dataset, opts: Options, patterns: DataFrame) -> CheckOutput:
-        spark = ds.scopes.sparkSession
-        for t in ("fights", "damage", "healing", "casts", "deaths", "damage_taken", "players", "reports"):
-            getattr(ds, t).createOrReplaceTempView(t)
-        df = spark.sql(sql)
+        tables = ("fights", "damage", "healing", "casts", "deaths", "damage_taken", "players", "reports")
+        df = ds.scopes.sparkSession.sql(sql, **{t: getattr(ds, t) for t in tables if f"{{{t}}}" in sql})
         order = F.col("value").desc() if descending else F.col("value").asc()
         ranked = top_k(df, [order, F.col("subject")], k)
         return CheckOutput(ranked.select(*GS, F.col("rank").cast("int"), "subject", "player_class",

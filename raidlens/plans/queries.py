@@ -26,6 +26,7 @@ from raidlens.operators.versions import (
 )
 from raidlens.options import DIFFICULTY_LABELS, Options
 from raidlens.plans import bosses as B
+from raidlens.plans import comparison as CP
 from raidlens.plans import findings as FN
 from raidlens.plans import trends as T
 from raidlens.plans.dataset import Dataset, Normalized, assemble
@@ -630,6 +631,36 @@ def player_monthly_trend(spark, folder, opts: Options = DEFAULT.with_(days=0)):
     return T.player_monthly_trend(ds, norm.ctx, opts)
 
 
+#: All loaded reports of every guild, however many, over the whole time.
+EVERYTHING = DEFAULT.with_(days=0, load_cap=None)
+
+
+def guild_progress_ranking(spark, folder, opts: Options = EVERYTHING):
+    """All guilds of each raid zone by bosses killed and how early."""
+    landed, ds = _dataset(spark, folder, opts, "bosses")
+    return CP.guild_progress_ranking(ds)
+
+
+def kill_forecast(spark, folder, opts: Options = EVERYTHING):
+    """Pulls that each guild still needed after a night without a kill, judged by its peers."""
+    landed, ds = _dataset(spark, folder, opts, "bosses")
+    return CP.kill_forecast(ds)
+
+
+def deaths_without_consumable(spark, folder, opts: Options = EVERYTHING):
+    """How many early deaths came without a healing consumable used before in the pull."""
+    landed, norm = _norm(spark, folder, opts)
+    landed, ds = _dataset(spark, folder, opts, 0)
+    return CP.deaths_without_consumable(ds, norm.uses, opts)
+
+
+def raid_composition_outcomes(spark, folder, opts: Options = EVERYTHING):
+    """How often pulls end in a kill by the number of tanks and healers brought."""
+    landed, norm = _norm(spark, folder, opts)
+    landed, ds = _dataset(spark, folder, opts, "bosses")
+    return CP.raid_composition_outcomes(ds, norm.role_rows, norm.ctx)
+
+
 def findings_triage(spark, folder, opts: Options = DEFAULT, category: str | None = None):
     h = overall_findings(spark, folder, opts).headers
     t = FN.triage(h, category)
@@ -676,7 +707,7 @@ def custom_check(spark, folder, opts: Options = DEFAULT):
         "deaths-per-pull", "Deaths per Pull", 25, "Survival",
         """SELECT d.guild_id, d.scope_id, d.player AS subject, CAST(NULL AS STRING) AS player_class,
                   COUNT(*) / COUNT(DISTINCT d.report_code, d.fight_id) AS value
-           FROM deaths d GROUP BY d.guild_id, d.scope_id, d.player""",
+           FROM {deaths} d GROUP BY d.guild_id, d.scope_id, d.player""",
         k=10,
     )
     f = overall_findings(spark, folder, opts, extra=(user, C.MEAN_HPS_CHECK.__class__(
@@ -692,7 +723,7 @@ def custom_check(spark, folder, opts: Options = DEFAULT):
 
 def _seeded_store(spark, landed: Landed, store_dir: str | None) -> Store:
     store = Store(spark, store_dir or fresh_dir(spark, "store"))
-    if store.reports().filter("load_id = 0").isEmpty():
+    if store.reports().isEmpty():
         store.seed(landed.store_reports)
     return store
 
@@ -768,10 +799,15 @@ def encounter_scan(spark, folder):
 
 
 def report_upsert(spark, folder, opts: Options = DEFAULT, store_dir: str | None = None):
-    """Upsert loaded versions over the existing store; return its report metadata."""
+    """Upsert loaded versions over the existing store; return its report metadata.
+
+    Rows of replaced versions are dropped from every table afterwards.
+    """
     landed = landed_tables(spark, folder)
     store = _seeded_store(spark, landed, store_dir)
     load_reports(landed, opts, store)
+    if store.has_replaced_rows():
+        store.compact()
     # Seeded rows keep their own schema version, so read every newest row.
     rows = store.reports().filter(F.col("scope_id") == 0)
     w = Window.partitionBy("report_code").orderBy(F.col("load_id").desc())
