@@ -40,15 +40,3 @@ def side_by_side(job: Callable[[str], T], names: Iterable[str]) -> list[T]:
     """Run ``job`` for each name, several at a time; the first failure is raised once those begun have ended."""
     with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
         return list(pool.map(job, names))
-
-
-def prepared_dataset(landed, opts, scope, work_dir: str, attendance: bool = True):
-    """Normalize, write, assemble the dataset of ``scope`` and write it too.
-
-    Returns ``(normalized, dataset)`` whose frames read the written tables.
-    """
-    from raidlens.plans.dataset import Normalized, assemble
-
-    norm = materialize_fields(Normalized.build(landed, opts), f"{work_dir}/normalized", skip=("ctx",))
-    ds = assemble(landed, opts, scope, norm, attendance=attendance, persist=False)
-    return norm, materialize_fields(ds, f"{work_dir}/dataset")
