@@ -278,9 +278,21 @@ def _compare(texts: DataFrame, places: DataFrame, percent: int) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near copies, with all columns; rows without an id stay."""
-    dropped = near_groups(docs, percent, id_col, text_col).filter("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group of near copies, that with the smallest id, with all columns.
+
+    A row goes by a hash of its id and text, so another text under a repeated id is looked at by itself. Rows
+    that repeat both stay or go together, and rows without an id stay.
+    """
+    key = F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col, text_col))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), key.alias("key"),
+                       F.col(text_col).alias("text"))
+    copies = write_read(near_groups(rows, percent, "key", "text").filter("not kept and key is not null").select(
+        "key", "component_id"), fresh_dir(docs.sparkSession, "near-copies"))
+    members = copies.union(copies.select(F.col("component_id").alias("key"), "component_id")).distinct()
+    members = write_read(rows.select("key", "id").join(members, "key"), fresh_dir(docs.sparkSession, "near-copies"))
+    stay = members.groupBy("component_id").agg(F.min_by("key", F.struct("id", "key")).alias("key"))
+    dropped = members.select("key").distinct().join(stay, "key", "left_anti")
+    return rows.join(dropped, "key", "left_anti").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

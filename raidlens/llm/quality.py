@@ -88,15 +88,16 @@ def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def log_weights(docs: DataFrame, ratio: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """One row per row of ``docs``: id and ``log_weight`` (0 for a text without words)."""
+    """One row per row of ``docs``: id, ``text_hash`` and ``log_weight`` (0 for a text without words)."""
     def score(batches):
         for b in batches:
             values = [float(ratio[ngrams(t)].sum()) if t else 0.0 for t in b.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(values, pa.float64())],
-                                             names=[id_col, "log_weight"])
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(2), pa.array(values, pa.float64())],
+                                             names=[id_col, "text_hash", "log_weight"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {kind}, log_weight double")
+    return docs.select(id_col, text_col, F.xxhash64(text_col)).mapInArrow(
+        score, f"`{id_col}` {kind}, text_hash long, log_weight double")
 
 
 def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
@@ -133,7 +134,7 @@ def kth_largest(rows: DataFrame, key: str, k: int) -> float:
 
 def resample(docs: DataFrame, labels: DataFrame, seed: int = 23, id_col: str = "doc_id",
              text_col: str = "text", label_col: str = "quality") -> DataFrame:
-    """One row per document: id, ``log_weight``, ``gumbel_key`` and ``kept``.
+    """One row per document: id, ``text_hash``, ``log_weight``, ``gumbel_key`` and ``kept``.
 
     ``labels`` has the id and 1 for good, 0 for bad; null labels are ignored. At most MAX_LABELLED of
     its rows, chosen by a hash of the id, give the target model and the number to draw: as many as
@@ -162,9 +163,14 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 23, id_col: str = "
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``resample`` draws, with all their columns; rows without an id stay."""
-    rejected = resample(docs, labels, id_col=id_col, text_col=text_col).filter("not kept").select(id_col)
-    return docs.join(rejected, id_col, "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that ``resample`` draws, with all their columns; rows without an id stay.
+
+    A row goes by its id and text, so another text under a repeated id is not lost.
+    """
+    rejected = resample(docs, labels, id_col=id_col, text_col=text_col).filter("not kept").select(
+        F.col(id_col).alias("id"), "text_hash")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    return rows.join(rejected, ["id", "text_hash"], "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

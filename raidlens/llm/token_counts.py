@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from typing import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     end tokens; special strings inside a text count as the library counts them. Null and empty texts
     have 0 bytes and 0 tokens; repeated rows and null ids are counted like any other row.
     """
-    if tokenizer_file.endswith(".model"):
-        with open(tokenizer_file, "rb") as f:
-            counter = _piece_counter(f.read())
-    else:
-        with open(tokenizer_file, encoding="utf-8") as f:
-            spec = f.read()
-        counter = _word_counter(spec, tuple(whole_tokens(Tokenizer.from_str(spec)).items()))
+    counter = token_counter(tokenizer_file)
 
     def count(batches):
         n = counter()
@@ -44,6 +39,16 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         count, f"`{id_col}` {kind}, n_bytes long, n_tokens long, over_limit boolean")
 
 
+def token_counter(tokenizer_file: str) -> Callable[[], Callable[[bytes], int]]:
+    """To be called once in a task: gives a function that counts the tokens of a text."""
+    if tokenizer_file.endswith(".model"):
+        with open(tokenizer_file, "rb") as f:
+            return _piece_counter(f.read())
+    with open(tokenizer_file, encoding="utf-8") as f:
+        spec = f.read()
+    return _word_counter(spec, tuple(whole_tokens(Tokenizer.from_str(spec)).items()))
+
+
 def _word_counter(spec: str, whole: tuple[tuple[str, int], ...]):
     def start():
         encoder = cached_encoder(spec, whole)

@@ -75,7 +75,8 @@ class WordEncoder(dict):
         added = [re.escape(t["content"]) for t in parsed["added_tokens"]]
         self.special = re.compile("|".join(added) or r"(?!)")
         self.letters = byte_letters()
-        self.parts = {k: self._pack([v]) for k, v in (whole or {}).items()}
+        self.whole = {k: self._pack([v]) for k, v in (whole or {}).items()}
+        self.parts = {}
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
@@ -84,7 +85,7 @@ class WordEncoder(dict):
         """Ids of one pre-token."""
         if not part.isascii():
             part = "".join([self.letters[b] for b in part.encode()])
-        found = self.parts.get(part)
+        found = self.whole.get(part) or self.parts.get(part)
         if found is None:
             found = self._pack([t.id for t in self.tokenizer.model.tokenize(part)])
             if len(part) <= LONGEST_WORD:

@@ -1,13 +1,15 @@
 """Quality, toxicity, mixing and sharding on small made-up tables."""
 
+import os
 import random
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from raidlens.llm.mixing import mix_sources
-from raidlens.llm.quality import kth_largest, resample
+from raidlens.llm.quality import keep_good, kth_largest, resample
 from raidlens.llm.sharding import pack_shards
 from raidlens.llm.toxicity import NearestExamples, score_toxicity
 
@@ -102,16 +104,31 @@ def test_mixing_meets_target_weights(spark):
 
 
 def test_shards_are_balanced_and_keep_groups(spark):
+    """One text is larger than a shard, one fills a tenth of it, and the others come once or in pairs."""
     rng = random.Random(6)
-    rows = [(i, "same text" if i % 3 == 0 else " ".join(["w"] * rng.randint(0, 50)) + str(i // 2 * 2), i) for i in range(3000)]
-    docs = spark.createDataFrame(rows + [(3000, None, 0), (3000, None, 0)], "doc_id long, text string, shard int")
-    got = pack_shards(docs, 8).toPandas()
-    assert len(got) == 3002
+    words = "tree river walks under bright stone over small house".split()
+    rows = [(i, "same text of stone" if i % 3 == 0 else " ".join(rng.choices(words, k=rng.randint(0, 50))) + str(i // 2 * 2), i)
+            for i in range(3000)]
+    rows += [(3000 + i, "a tenth of a shard", 0) for i in range(40)] + [(4000, None, 0), (4000, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard int")
+    vocabulary = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    got = pack_shards(docs, vocabulary, 8).toPandas()
+    assert len(got) == len(rows)
     for _, shard in got.groupby("shard"):
         assert sorted(shard["slot"]) == list(range(len(shard)))
     for measure in ("size", "tokens"):
         sums = got.groupby("shard")[measure].sum()
-        assert len(sums) == 8 and sums.max() < 1.03 * sums.mean()
-    hot = got["text_crc32"] == spark.range(1).select(F.crc32(F.lit("same text").cast("binary"))).first()[0]
-    assert got[hot]["shard"].nunique() == 8
-    assert pack_shards(docs.limit(0), 8).count() == 0
+        assert len(sums) == 8 and sums.max() < 1.05 * sums.mean()
+    spread = got.groupby("text_crc32")["shard"].nunique()
+    assert spread.pop(crc32(b"same text of stone")) > 1 and set(spread) == {1}
+    one = got[got["text_crc32"] == crc32(b"a tenth of a shard")]
+    assert len(one) == 40 and set(one["tokens"]) == {5}
+    assert pack_shards(docs.limit(0), vocabulary, 8).count() == 0
+
+
+def test_other_texts_under_a_repeated_id_stay(labelled):
+    docs, labels = labelled
+    twice = docs.filter("doc_id between 400 and 409").withColumn("doc_id", F.floor(F.col("doc_id") / 10) * 10)
+    kept = keep_good(docs.filter("doc_id < 400").unionByName(twice), labels).filter("doc_id >= 400")
+    assert kept.columns == docs.columns
+    assert {r.text for r in kept.collect()} == {r.text for r in twice.collect() if not r.text.isupper()}
