@@ -29,10 +29,11 @@ def distinct_lines(df: DataFrame) -> DataFrame:
 def elements(lines: DataFrame, keys: list[str], found: Column) -> DataFrame:
     """One row per element of the array ``found`` of structs in each line, with its place ``pos``.
 
-    Payloads are read where they lie. Verbatim repeats are then told by a fingerprint of the payload, so
+    ``found`` reads the parsed payload ``v``. Payloads are read where they lie. Verbatim repeats are then told by a fingerprint of the payload, so
     only the typed elements are sent between machines, never payload texts.
     """
-    parsed = lines.select(*keys, F.xxhash64("payload").alias("line"), found.alias("found"))
+    parsed = lines.select(*keys, F.xxhash64("payload").alias("line"), V.parse("payload").alias("v")).select(
+        *keys, "line", found.alias("found"))
     once = parsed.dropDuplicates([*keys, "line"])
     return once.select(*keys, F.posexplode("found").alias("pos", "x")).select(*keys, "pos", "x.*")
 
@@ -79,7 +80,7 @@ class Landed:
 
 def report_listing_scan(listing_lines: DataFrame) -> DataFrame:
     """One row per listed report per fetch: code, title, interval and zone."""
-    reports = F.transform(V.array(V.parse("payload"), "$.reportData.reports.data"), lambda e: F.struct(
+    reports = F.transform(V.array(F.col("v"), "$.reportData.reports.data"), lambda e: F.struct(
         V.get(e, "$.code", "string").alias("code"),
         V.get(e, "$.title", "string").alias("title"),
         V.get(e, "$.startTime", "bigint").alias("start_time"),
@@ -212,6 +213,9 @@ def _casts(e: Column) -> Column:
     )))
 
 
+TABLE_CONTEXT = ["guild_id", "report_code", "scope_id", "data_type", "fetched_at"]
+
+
 def table_entries(table_lines: DataFrame, data_types: list[str] | None = None) -> DataFrame:
     """One typed row per entry of each aggregate table line, whatever its data type.
 
@@ -219,7 +223,7 @@ def table_entries(table_lines: DataFrame, data_types: list[str] | None = None) -
     """
     lines = table_lines if data_types is None else table_lines.filter(F.col("data_type").isin(*data_types))
     death = F.col("data_type") == "Deaths"
-    typed = F.transform(entries_array(V.parse("payload")), lambda e: F.struct(
+    typed = F.transform(entries_array(F.col("v")), lambda e: F.struct(
         V.get(e, "$.name", "string").alias("name"),
         V.nonempty(V.get(e, "$.type", "string")).alias("type"),
         V.get(e, "$.total", "double").alias("total"),
@@ -228,13 +232,15 @@ def table_entries(table_lines: DataFrame, data_types: list[str] | None = None) -
         F.when(death, _death_time(e)).alias("death_time"),
         F.when(death, _death_ability(e)).alias("death_ability"),
     ))
-    return elements(lines, ["guild_id", "report_code", "scope_id", "data_type", "fetched_at"], typed)
+    return elements(lines, TABLE_CONTEXT, typed)
 
 
 def table_entries_scan(table_lines: DataFrame) -> DataFrame:
-    """Entries of DamageDone, Healing, Casts and Deaths payloads with name and total."""
-    return table_entries(table_lines, ["DamageDone", "Healing", "Casts", "Deaths"]).select(
-        "guild_id", "report_code", "scope_id", "data_type", "fetched_at", "pos", "name", "total")
+    """Entries of DamageDone, Healing, Casts and Deaths payloads with name and total, and nothing else read of them."""
+    lines = distinct_lines(table_lines.filter(F.col("data_type").isin("DamageDone", "Healing", "Casts", "Deaths")))
+    e = F.col("e")
+    return lines.select(*TABLE_CONTEXT, F.posexplode(entries_array(V.parse("payload"))).alias("pos", "e")).select(
+        *TABLE_CONTEXT, "pos", V.get(e, "$.name", "string").alias("name"), V.get(e, "$.total", "double").alias("total"))
 
 
 # ---------------------------------------------------------------------------
@@ -250,7 +256,7 @@ def role_entries(role_lines: DataFrame) -> DataFrame:
     The ``data`` and ``playerDetails`` wrappers are each optional. The count is
     the sum of ``specs[].count`` read leniently, or 1.0 without specs.
     """
-    v = V.parse("payload")
+    v = F.col("v")
     d = F.coalesce(V.field(v, "$.data"), v)
     pd = F.coalesce(V.field(d, "$.playerDetails"), d)
 
@@ -288,7 +294,7 @@ def event_pages_scan(event_lines: DataFrame, data_type: str | None = None,
         lines = lines.filter(F.col("data_type") == data_type)
     if ability_id is not None:
         lines = lines.filter(F.col("ability_id") == ability_id)
-    events = F.transform(V.array(V.parse("payload"), "$.data"), lambda ev: F.struct(
+    events = F.transform(V.array(F.col("v"), "$.data"), lambda ev: F.struct(
         V.get(ev, "$.type", "string").alias("type"),
         V.get(ev, "$.timestamp", "bigint").alias("ts"),
         V.get(ev, "$.sourceID", "bigint").alias("source_id"),
