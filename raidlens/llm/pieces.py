@@ -1,8 +1,11 @@
 """Encoding and decoding with SentencePiece pieces, by merges or by the highest total score.
 
-The scores of a BPE model are the ranks of its merges: they tell which pair to join next and must not be
-added up. Those of a unigram model are log probabilities. There an Aho-Corasick automaton drives a one-pass
-Viterbi: it reports every piece that ends at a character, and each relaxes the best score up to there.
+An Aho-Corasick automaton drives one pass over the text and reports every piece that ends at a character.
+The scores of a unigram model are log probabilities: each reported piece relaxes the best total up to there,
+as in Viterbi's algorithm. Those of a BPE model are the ranks of its merges, which tell the pair to join
+next and must not be added up. There exactly one reported piece is what the merges leave at the end of the
+text so far: the one that they keep apart from the last piece before it. So the pass stays the same, with
+that question in place of the sum.
 Where no piece crosses from a word into the space before the next one, the pieces of a text are those of
 its words end to end, so each distinct word is split once per worker process.
 """
@@ -28,6 +31,29 @@ MAX_WORDS = 600_000
 WORD = re.compile(" *[^ ]+| +")
 
 
+class KeptApart(dict):
+    """Tells of a piece and the one before it ("" at the start) whether merging leaves both as they are."""
+
+    def __init__(self, ranks: dict[str, float]):
+        super().__init__()
+        self.ranks = ranks
+
+    def joined(self, text: str) -> list[str]:
+        """A short text after joining neighbours as long as any form a piece: best rank first, then leftmost."""
+        parts = list(text)
+        while True:
+            ranks = [self.ranks.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            if not ranks or (best := max(ranks)) == -np.inf:
+                return parts
+            i = ranks.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        before, piece = pair
+        self[pair] = answer = self.joined(before + piece) == [p for p in pair if p]
+        return answer
+
+
 class Pieces(dict):
     """Maps a word with the spaces before it to its piece ids as bytes."""
 
@@ -38,7 +64,7 @@ class Pieces(dict):
         # Texts must decode to what they were, and ``encode`` adds the first space.
         spec.normalizer_spec.precompiled_charsmap = b""
         spec.normalizer_spec.add_dummy_prefix = spec.normalizer_spec.remove_extra_whitespaces = False
-        self.library = sp = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+        sp = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
         kinds = range(sp.get_piece_size())
         self.bytes = {int(sp.id_to_piece(i)[1:-1], 16): i for i in kinds if sp.is_byte(i)}
         normal = [i for i in kinds if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
@@ -48,25 +74,32 @@ class Pieces(dict):
             self.text[i] = bytes([b])
         for i in normal:
             piece = sp.id_to_piece(i)
-            self.trie.add_word(piece, (i, len(piece), sp.get_score(i)))
+            self.trie.add_word(piece, (i, len(piece), sp.get_score(i), piece))
             self.text[i] = piece.replace(SPACE, " ").encode()
         self.trie.make_automaton()
+        self.apart = KeptApart({sp.id_to_piece(i): sp.get_score(i) for i in normal})
         self.characters = {p for i in normal if len(p := sp.id_to_piece(i)) == 1}
         self.unknown = min((sp.get_score(i) for i in normal), default=0.0) - UNKNOWN_PENALTY
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", sp.id_to_piece(i)) for i in normal)
+        if self.split == self.merge and any(p.type in (p.USER_DEFINED, p.UNUSED) for p in spec.pieces):
+            raise ValueError("merges with user-defined or unused pieces are not supported")
         if len(self.bytes) < 256:
             raise ValueError("the model has no byte pieces, so not every text could be decoded again")
 
     def merge(self, text: str) -> list[int]:
-        """Piece ids after joining neighbours in the order of the model's merges.
+        """Piece ids that joining neighbours in the order of the model's merges leaves.
 
-        The character that stands for a space becomes byte pieces.
+        Characters without a piece, and the character that stands for a space, become byte pieces.
         """
-        first, *others = text.split(SPACE)
-        ids = self.library.encode(first)
-        for part in others:
-            ids += [self.bytes[b] for b in SPACE.encode()] + self.library.encode(part)
-        return ids
+        marked = text.replace(SPACE, "\0").replace(" ", SPACE)
+        back = [(None, 1)] * (len(marked) + 1)
+        latest = ["", *marked]
+        apart, settled = self.apart, 0
+        for last, (piece, length, _, written) in self.trie.iter(marked):
+            if last >= settled and apart[latest[last + 1 - length], written]:
+                settled = last + 1
+                back[settled], latest[settled] = (piece, length), written
+        return self.trace(text, back)
 
     def segment(self, text: str) -> list[int]:
         """Piece ids with the highest total score; of equal ones, the longest last piece.
@@ -86,13 +119,17 @@ class Pieces(dict):
                 if marked[done - 1] not in self.characters and (total := best[done - 1] + self.unknown) > best[done]:
                     best[done], back[done] = total, (None, 1)
 
-        for last, (piece, length, score) in self.trie.iter(marked):
+        for last, (piece, length, score, _) in self.trie.iter(marked):
             finish(last)
             total = best[last + 1 - length] + score
             if total > best[last + 1] or total == best[last + 1] and length > back[last + 1][1]:
                 best[last + 1], back[last + 1] = total, (piece, length)
         finish(n)
-        ids = []
+        return self.trace(text, back)
+
+    def trace(self, text: str, back: list[tuple[int | None, int]]) -> list[int]:
+        """Piece ids of a text from the last piece, and its length, up to each character."""
+        ids, n = [], len(text)
         while n:
             piece, length = back[n]
             if piece is None:
@@ -117,6 +154,8 @@ class Pieces(dict):
             return np.empty(0, "<i4")
         if len(self) > MAX_WORDS:
             self.clear()
+        if len(self.apart) > MAX_WORDS:
+            self.apart.clear()
         words = WORD.findall(" " + text) if self.by_word else [" " + text]
         return np.frombuffer(b"".join(map(self.__getitem__, words)), "<i4")
 

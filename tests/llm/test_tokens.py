@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from raidlens.llm.pieces import SPACE, Pieces, decode_pieces, encode_pieces
@@ -120,6 +121,20 @@ def test_merged_pieces_are_those_of_the_library(spark, docs):
         pieces = Pieces(f.read())
     for text in ("the", "international", " two  spaces   before and after  ", "       "):
         assert pieces.encode(text).tolist() == sp.encode(text)
+    rng = np.random.default_rng(5)
+    for letters in ("aaabcdeinrst  ", "th eé你\n", "z"):
+        for size in rng.integers(1, 80, 300):
+            text = "".join(rng.choice(list(letters), size))
+            assert pieces.encode(text).tolist() == sp.encode(text)
+
+
+@pytest.mark.parametrize("kind", ["USER_DEFINED", "UNUSED"])
+def test_bpe_models_with_special_pieces_are_refused(kind):
+    with open(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", "rb") as f:
+        spec = sentencepiece_model_pb2.ModelProto.FromString(f.read())
+    spec.pieces[1000].type = getattr(spec.pieces[1000], kind)
+    with pytest.raises(ValueError):
+        Pieces(spec.SerializeToString())
 
 
 def test_unigram_pieces_are_those_of_the_library():
