@@ -222,7 +222,8 @@ def _with_leaders(candidates: DataFrame, clusters: DataFrame) -> DataFrame:
     crowded = clusters.join(large, "component", "left_semi").select(F.col("node").alias("a"))
     leaders = write_read(candidates.filter("a <> b").join(crowded, "a", "left_semi").groupBy(F.col("a").alias("id")).agg(
         F.mode("b", True).alias("task")), fresh_dir(candidates.sparkSession, "near-leaders"))
-    sizes = leaders.groupBy("task").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = write_read(leaders.groupBy("task").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")),
+                       fresh_dir(candidates.sparkSession, "near-leaders"))
     block = F.pmod(F.xxhash64("id"), "blocks").cast("int") + 1
     followers = leaders.join(sizes, "task").select("id", "task", F.lit(0).alias("i"), block.alias("j"), block.alias("block"))
     return followers.union(sizes.select(F.col("task").alias("id"), "task", F.lit(0), F.explode(F.sequence(F.lit(1), "blocks")),
@@ -241,9 +242,10 @@ def _within_clusters(clusters: DataFrame, first: DataFrame) -> DataFrame:
         fresh_dir(clusters.sparkSession, "near-members"))
     sets = members.groupBy("task", "set").agg(F.count("*").alias("n"))
     done = F.when(F.max("n") > 1, F.max("n")).otherwise(0)
-    sizes = sets.groupBy("task").agg(
+    # Written before the join, so that Spark sends them to all tasks or splits the members of a large cluster.
+    sizes = write_read(sets.groupBy("task").agg(
         F.max_by("set", F.struct("n", "set")).alias("largest"), F.ceil(done / BLOCK).cast("int").alias("closed"),
-        F.ceil((F.sum("n") - done) / BLOCK).cast("int").alias("open"))
+        F.ceil((F.sum("n") - done) / BLOCK).cast("int").alias("open")), fresh_dir(clusters.sparkSession, "near-members"))
     connected = (F.col("set") == F.col("largest")) & (F.col("closed") > 0)
 
     def spread(blocks: str):
