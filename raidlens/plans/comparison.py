@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from raidlens.operators.checks import culpable_deaths
 from raidlens.operators.roster import primary_role
-from raidlens.operators.versions import VERSION_KEY, actor_name, names_by_id
+from raidlens.operators.versions import VERSION_KEY, actor_name, context_columns, names_by_id
 from raidlens.options import Options
 from raidlens.plans.dataset import GS, REPORT_SCOPE_KEY, Dataset
 
@@ -125,7 +125,7 @@ def raid_composition_outcomes(ds: Dataset, role_rows: DataFrame, ctx: DataFrame)
     reports of the boss. ``ctx`` holds the actors of the reports.
     """
     in_report = primary_role(role_rows, REPORT_SCOPE_KEY).select(*REPORT_SCOPE_KEY, "player", F.col("role").alias("own"))
-    names = ctx.select(*VERSION_KEY, names_by_id(F.col("actor_list")).alias("names"))
+    names = context_columns(ctx, names_by_id(F.col("actor_list")).alias("names"))
     present = ds.fights.join(names, VERSION_KEY).select(
         *REPORT_SCOPE_KEY, "fight_pos", F.explode(F.array_distinct(F.transform("friendly_players", actor_name))).alias("player"))
     role = F.coalesce("own", "role")
