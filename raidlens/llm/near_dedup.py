@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raidlens.llm.components import connected_components
+from raidlens.llm.word_memory import in_use
 from raidlens.plans.materialize import write_read
 from raidlens.session import fresh_dir
 
@@ -66,7 +67,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def shingles(text: bytes | None) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles; a text of fewer words is one shingle, without words none."""
-    memory = _words()
+    memory = in_use(_words())
     if len(memory) > MAX_WORDS:
         memory.clear()
     words = (text or b"").translate(LOWER).split()
@@ -165,8 +166,8 @@ def near_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text
     def describe(batches):
         for b in batches:
             rows = []
-            for text in b.column(1).cast(pa.binary()).to_pylist():
-                own = shingles(text)
+            for text in b.column(1).cast(pa.binary()):
+                own = shingles(text.as_py())
                 low = minima(own) if len(own) else None
                 rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()),
                              [] if low is None else band_keys(low), b"" if low is None else signature(low)))
@@ -264,7 +265,7 @@ def _compare(texts: DataFrame, places: DataFrame, percent: int) -> DataFrame:
         def rows():
             for b in batches:
                 columns = [c.to_pylist() for c in b.columns[:6]]
-                yield from zip(*columns, b.column(6).cast(pa.binary()).to_pylist())
+                yield from zip(*columns, (text.as_py() for text in b.column(6).cast(pa.binary())))
 
         for (_, i, j), group in groupby(rows(), key=lambda r: r[:3]):
             sides = {i: {}, j: {}}

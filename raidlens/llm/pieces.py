@@ -23,6 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import sentencepiece_model_pb2
 
+from raidlens.llm.word_memory import in_use
+
 #: How pieces write a space.
 SPACE = "▁"
 #: Score of a character without a piece, below the worst piece.
@@ -179,7 +181,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
         model = f.read()
 
     def encode(batches):
-        pieces = cached_pieces(model)
+        pieces = in_use(cached_pieces(model))
         for b in batches:
             texts = [t or "" for t in b.column(1).to_pylist()]
             coded = [pieces.encode(t) for t in texts]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raidlens.llm.mixing import uniform
+from raidlens.llm.word_memory import in_use
 from raidlens.plans.materialize import write_read
 from raidlens.session import fresh_dir
 
@@ -47,7 +48,7 @@ def _words() -> Words:
 
 def ngrams(text: str) -> np.ndarray:
     """Buckets of a text's words, then of the pairs of neighbouring word shapes; a word said twice is one bucket."""
-    memory = _words()
+    memory = in_use(_words())
     if len(memory) > MAX_WORDS:
         memory.clear()
     parts = text.split()
