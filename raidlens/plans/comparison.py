@@ -21,7 +21,7 @@ BOSS = ["guild_id", "encounter_id"]
 def _pulls(ds: Dataset, *more: str) -> DataFrame:
     """The pulls of all boss scopes with columns of their reports."""
     reports = ds.reports.select(*REPORT_SCOPE_KEY, "start_time", *more)
-    return ds.fights.drop("encounter_id").join(reports, REPORT_SCOPE_KEY).withColumnRenamed("scope_id", "encounter_id")
+    return ds.fights.drop("encounter_id").join(reports.hint("merge"), REPORT_SCOPE_KEY).withColumnRenamed("scope_id", "encounter_id")
 
 
 def guild_progress_ranking(ds: Dataset) -> DataFrame:
@@ -113,7 +113,7 @@ def deaths_without_consumable(ds: Dataset, uses: DataFrame, opts: Options) -> Da
     first = uses.groupBy(*pull).agg(F.min("ts").alias("first_use"))
     early = culpable_deaths(ds.deaths, opts).filter(F.col("death_order") <= opts.early_death_cutoff)
     without = F.coalesce(F.col("first_use") > F.col("ts"), F.lit(True))
-    return early.join(first, pull, "left").groupBy("guild_id", "player").agg(
+    return early.join(first.hint("merge"), pull, "left").groupBy("guild_id", "player").agg(
         F.count("*").alias("early_deaths"), F.count_if(without).alias("without_use")).withColumn(
             "share", F.col("without_use") / F.col("early_deaths"))
 
@@ -129,10 +129,10 @@ def raid_composition_outcomes(ds: Dataset, role_rows: DataFrame, ctx: DataFrame)
     present = ds.fights.join(names, VERSION_KEY).select(
         *REPORT_SCOPE_KEY, "fight_pos", F.explode(F.array_distinct(F.transform("friendly_players", actor_name))).alias("player"))
     role = F.coalesce("own", "role")
-    counts = present.join(in_report, [*REPORT_SCOPE_KEY, "player"], "left").join(
-        ds.roles.select(*GS, "player", "role"), [*GS, "player"], "left").groupBy(*REPORT_SCOPE_KEY, "fight_pos").agg(
+    counts = present.join(in_report.hint("merge"), [*REPORT_SCOPE_KEY, "player"], "left").join(
+        ds.roles.select(*GS, "player", "role").hint("merge"), [*GS, "player"], "left").groupBy(*REPORT_SCOPE_KEY, "fight_pos").agg(
             F.count_if(role == "tank").alias("tanks"), F.count_if(role == "healer").alias("healers"))
-    pulls = ds.fights.join(counts, [*REPORT_SCOPE_KEY, "fight_pos"], "left").select(
+    pulls = ds.fights.join(counts.hint("merge"), [*REPORT_SCOPE_KEY, "fight_pos"], "left").select(
         F.col("scope_id").alias("encounter_id"), "guild_id", "kill", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                                                       for c in ("tanks", "healers")],
         F.when(~F.col("kill"), F.col("fight_percentage")).alias("wipe_pct"))
