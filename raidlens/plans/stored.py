@@ -43,8 +43,8 @@ def attach_boss_scopes(landed: Landed, store: Store, opts: Options) -> None:
     """
     whole = store.report_meta()
     missing = whole.select(*VERSION_KEY, F.explode("encounters").alias("scope_id")).join(
-        store.encounter_reports(), SCOPE_KEY, "left_anti")
-    missing = write_read(missing, fresh_dir(store.spark, "scopes"))
+        store.encounter_reports().hint("merge"), SCOPE_KEY, "left_anti")
+    missing = write_read(missing, fresh_dir(store.spark, "scopes")).hint("merge")
     if missing.isEmpty():
         return
     versions = whole.join(missing, VERSION_KEY, "left_semi").select(
@@ -63,7 +63,7 @@ def stored_tables(store: Store, guilds: DataFrame | None = None) -> Normalized:
         seen = seen.join(guilds.select("guild_id"), "guild_id", "left_semi")
     seen = write_read(seen, fresh_dir(store.spark, "visible"))
     version = seen.select(*SCOPE_KEY, "load_id", "fetched_at")
-    tables = {name: store.all_rows(name).join(version, [*SCOPE_KEY, "load_id"]).drop("load_id")
+    tables = {name: store.all_rows(name).join(version.hint("merge"), [*SCOPE_KEY, "load_id"]).drop("load_id")
               for name in (*FACT_TABLES, "role_rows")}
     tables["players"] = tables["players"].filter("scope_id = 0").drop("scope_id")
     return Normalized(ctx=None, consumables=None, reports=seen.drop("load_id"), **tables)
